@@ -9,7 +9,6 @@ return the stored rows; the others return the lazy result.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from feewise.plans import attendance as att
 from feewise.plans import checks, gateway, ledger, portal, reports, roster
@@ -383,5 +382,63 @@ def withdrawn_student_cascade(spark: SparkSession, base: str) -> DataFrame:
     return reports.withdrawn_student_cascade(status, ledger_rows(spark, base), receipts_table(spark, base))
 
 
-def _unused(df: DataFrame) -> DataFrame:
-    return df.select(F.lit(1))
+# ---------------------------------------------------------------------------
+# Stored-table jobs, workbooks and models
+# ---------------------------------------------------------------------------
+
+
+def nightly_refresh(spark: SparkSession, base: str) -> DataFrame:
+    from feewise.plans.refresh import nightly_refresh as run
+
+    return run(spark, base)
+
+
+def ledger_snapshot_reload(spark: SparkSession, base: str) -> DataFrame:
+    from feewise.plans.refresh import ledger_snapshot_reload as run
+
+    return run(spark, base)
+
+
+def audit_csv_export(spark: SparkSession, base: str) -> DataFrame:
+    from feewise.plans.refresh import audit_csv_export as run
+
+    return run(spark, base)
+
+
+def receipts_incremental_merge(spark: SparkSession, base: str) -> DataFrame:
+    from feewise.plans.merge import merge_receipts
+    from feewise.sources.store import TableStore
+
+    return merge_receipts(spark, _in(spark, base).portal_pages, TableStore(spark))
+
+
+def term_report_by_class(spark: SparkSession, base: str) -> DataFrame:
+    """Term-wise workbook report, also written as one output folder per class section."""
+    from feewise.plans.workbook import printed_copy, term_report, write_by_class
+    from feewise.sources.store import TableStore
+
+    i = _in(spark, base)
+    labels = [r["class"] for r in i.class_sections.select("class").distinct().collect()]
+    report = term_report(i.workbook_grid, labels)
+    store = TableStore(spark)
+    store.replace("term_report_by_class", report, partition_by=["class"])
+    printed = printed_copy(store.read("term_report_by_class"))
+    printed.write.mode("errorifexists").option("header", True).partitionBy("class").csv(
+        f"{store.root}/term_report_printed/{store.current_version('term_report_by_class')}"
+    )
+    return store.read("term_report_by_class").select(
+        "doc_id", "class", "adm_no", "total_fees", "paid", "term1", "term2", "term3", "term4"
+    )
+
+
+def dropout_risk_model(spark: SparkSession, base: str) -> DataFrame:
+    from feewise.plans.models import dropout_risk
+
+    i = _in(spark, base)
+    return dropout_risk(i.roster_rows, i.tc_list, ledger_rows(spark, base), attendance_fact(spark, base))
+
+
+def fee_default_model(spark: SparkSession, base: str) -> DataFrame:
+    from feewise.plans.models import fee_default_risk
+
+    return fee_default_risk(ledger_rows(spark, base), attendance_fact(spark, base))

@@ -152,22 +152,23 @@ def class_lookup(classes: DataFrame) -> DataFrame:
     )
 
 
-def attendance_daily(
+def attendance_parts(
     grid: DataFrame,
     roster: DataFrame,
-    classes: DataFrame,
     years: DataFrame,
     cutoff_date: str | None = "2024-04-01",
     cutoff_id: int = 17165,
-) -> DataFrame:
-    """The attendance fact: one status per rostered student and school day of the year.
-
-    Status from all of a day's marks in all files: any ``A`` is 1 (absent),
-    else ``P`` 2 (present), else ``H`` 4 (holiday), else any other mark 0.
-    A day without marks is 3 (not joined) before the student's first marked
-    day of the year, else 0.  Cells dated before ``cutoff_date`` of ids
-    numbered above ``cutoff_id`` are dropped first (marks from before the
-    student's admission).
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The mergeable parts of the attendance fact.
+
+    * ``marks``: per (adm_no, academic_year_id, date) the flags has_a,
+      has_p, has_h, has_mark over all of that day's cells (merge: ``max``);
+    * ``students``: kept (adm_no, academic_year_id) with the grid class label
+      of their first grid row and its position (merge: ``min`` position);
+    * ``days``: the year's day columns (merge: distinct).
+
+    Cells dated before ``cutoff_date`` of ids numbered above ``cutoff_id``
+    (marks from before the student's admission) are dropped first.
     """
     keys = ["adm_no", "academic_year_id"]
     cells = grid_cells(grid, years).filter(kept_id())
@@ -176,22 +177,44 @@ def attendance_daily(
         pre = (F.col("date") < F.lit(cutoff_date).cast("date")) & F.coalesce(num > cutoff_id, F.lit(False))
         cells = cells.filter(~pre)
     cells = cells.join(roster_keys(roster), keys, "left_semi")
-
-    marks = cells.groupBy("adm_no", "academic_year_id", "date").agg(
-        F.max(F.col("mark") == "A").alias("has_a"),
-        F.max(F.col("mark") == "P").alias("has_p"),
-        F.max(F.col("mark") == "H").alias("has_h"),
+    marks = cells.groupBy(*keys, "date").agg(
+        F.max(F.coalesce(F.col("mark") == "A", F.lit(False))).alias("has_a"),
+        F.max(F.coalesce(F.col("mark") == "P", F.lit(False))).alias("has_p"),
+        F.max(F.coalesce(F.col("mark") == "H", F.lit(False))).alias("has_h"),
         F.max(F.col("mark").isNotNull()).alias("has_mark"),
     )
-    firsts = marks.groupBy(*keys).agg(F.min(F.when(F.col("has_mark"), F.col("date"))).alias("first_date"))
+    students = cells.groupBy(*keys).agg(F.min(F.struct("doc_id", "row_no", "grid_class")).alias("first_row"))
+    days = day_columns(grid, years).select("academic_year_id", "date").distinct()
+    return marks, students, days
 
-    students = cells.groupBy(*keys).agg(
-        F.min_by("grid_class", F.struct("doc_id", "row_no")).alias("grid_class")
+
+def merge_parts(
+    old: tuple[DataFrame, DataFrame, DataFrame], new: tuple[DataFrame, DataFrame, DataFrame]
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Combine the parts of two sets of grid files (used by the streaming job)."""
+    keys = ["adm_no", "academic_year_id"]
+    marks = old[0].unionByName(new[0]).groupBy(*keys, "date").agg(
+        *[F.max(c).alias(c) for c in ("has_a", "has_p", "has_h", "has_mark")]
     )
-    days = day_columns(grid, years).select("academic_year_id", "date").distinct()
-    full = students.join(F.broadcast(days), "academic_year_id")
-    full = full.join(marks, keys + ["date"], "left").join(firsts, keys, "left")
+    students = old[1].unionByName(new[1]).groupBy(*keys).agg(F.min("first_row").alias("first_row"))
+    days = old[2].unionByName(new[2]).distinct()
+    return marks, students, days
 
+
+def assemble_attendance(
+    marks: DataFrame, students: DataFrame, days: DataFrame, roster: DataFrame, classes: DataFrame
+) -> DataFrame:
+    """The attendance fact from its parts: every kept student of a year gets every day of that year.
+
+    Status: any ``A`` is 1 (absent), else ``P`` 2 (present), else ``H`` 4
+    (holiday), else any other mark 0; a day without marks is 3 (not joined)
+    before the student's first marked day of the year, else 0.
+    """
+    keys = ["adm_no", "academic_year_id"]
+    firsts = marks.groupBy(*keys).agg(F.min(F.when(F.col("has_mark"), F.col("date"))).alias("first_date"))
+    st = students.select(*keys, F.col("first_row.grid_class").alias("grid_class"))
+    full = st.join(F.broadcast(days), "academic_year_id")
+    full = full.join(marks, keys + ["date"], "left").join(firsts, keys, "left")
     status = (
         F.when(F.col("has_a"), ABSENT)
         .when(F.col("has_p"), PRESENT)
@@ -200,7 +223,6 @@ def attendance_daily(
         .when(F.col("first_date").isNotNull() & (F.col("date") < F.col("first_date")), NOT_JOINED)
         .otherwise(OTHER)
     )
-
     lk = class_lookup(classes)
     roster_cls = roster_plan.roster_class_labels(roster).select(*keys, F.col("class").alias("roster_class"))
     full = full.join(roster_cls, keys, "left")
@@ -221,6 +243,31 @@ def attendance_daily(
     )
 
 
+def attendance_daily(
+    grid: DataFrame,
+    roster: DataFrame,
+    classes: DataFrame,
+    years: DataFrame,
+    cutoff_date: str | None = "2024-04-01",
+    cutoff_id: int = 17165,
+) -> DataFrame:
+    """The attendance fact: one status per rostered student and school day of the year."""
+    marks, students, days = attendance_parts(grid, roster, years, cutoff_date, cutoff_id)
+    return assemble_attendance(marks, students, days, roster, classes)
+
+
+def status_counts(fact: DataFrame) -> DataFrame:
+    """Per date: present, absent, holiday, not-joined and other counts."""
+    s = F.col("attendancestatusid")
+    return fact.groupBy("date").agg(
+        F.count_if(s == PRESENT).alias("present"),
+        F.count_if(s == ABSENT).alias("absent"),
+        F.count_if(s == HOLIDAY).alias("holiday"),
+        F.count_if(s == NOT_JOINED).alias("not_joined"),
+        F.count_if(s == OTHER).alias("other"),
+    )
+
+
 def last_file_wins(grid: DataFrame) -> DataFrame:
     """Per (id, date): the cell of the latest file (greatest doc_id) having that day and a row for the id;
     within that file the row with the largest row_no."""
