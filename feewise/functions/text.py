@@ -57,7 +57,7 @@ def normalize_class_label(c: str | Column) -> Column:
     s = strip_ws(c)
     s = F.regexp_replace(s, r"^ICSE\s*\((.*)\)$", "$1")
     s = F.regexp_replace(s, r"\s*/\s*", " - ")
-    s = F.regexp_replace(s, r"^Pre KG - .*$", "Pre KG")
+    s = F.regexp_replace(s, r"^Pre KG\s*-.*$", "Pre KG")
     return F.when(s != "", strip_ws(s))
 
 

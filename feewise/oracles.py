@@ -344,7 +344,7 @@ LEFT JOIN firsts fi USING (adm_no, academic_year_id)
 LEFT JOIN rc USING (adm_no, academic_year_id)
 LEFT JOIN class_sections c1 ON c1.class = rc.class
 LEFT JOIN class_sections c2 ON c2.class = regexp_replace(regexp_replace(regexp_replace({_strip('f.grid_class')},
-     '^ICSE\\s*\\((.*)\\)$', '\\1'), '\\s*/\\s*', ' - ', 'g'), '^Pre KG - .*$', 'Pre KG')
+     '^ICSE\\s*\\((.*)\\)$', '\\1'), '\\s*/\\s*', ' - ', 'g'), '^Pre KG\\s*-.*$', 'Pre KG')
 """
 
 DAILY_HEADCOUNT_SQL = f"""

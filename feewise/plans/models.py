@@ -85,33 +85,45 @@ def dropout_risk(roster_rows: DataFrame, tc_list: DataFrame, ledger: DataFrame,
 def fee_default_risk(ledger: DataFrame, att: DataFrame, first_days: int = 60) -> DataFrame:
     """Score every student-year's risk of leaving the year's fees wholly unpaid.
 
-    Features avoid the same year's amounts and status: attendance rate over
-    the year's first ``first_days`` school days, grade (class number), staff
-    flag and the previous year's due share.
+    Features avoid the same year's amounts and status: attendance over the
+    year's first ``first_days`` school days (rate, absences, days before the
+    student joined), the grade, the staff flag and the previous year's due
+    share and status.
     """
     keys = ["adm_no", "academic_year_id"]
     rows = ledger.filter(F.col("payment_status").isNotNull() & ~F.col("payment_status").isin("RTE", "Exempted"))
     rows = rows.select(
         *keys,
         F.when(F.col("payment_status") == "Not Paid", 1).otherwise(0).alias("label"),
-        F.col("classno").cast("double").alias("grade"),
+        F.col("classno").cast("double").alias("classno_f"),
         F.when(F.col("staff_name").isNotNull(), 1.0).otherwise(0.0).alias("staff_flag"),
     )
     prev = ledger.select(
         "adm_no",
         (F.col("academic_year_id") + 1).alias("academic_year_id"),
         F.when(F.col("total_fees") > 0, F.col("total_fee_due") / F.col("total_fees")).cast("double").alias("prev_due_share"),
+        (F.col("payment_status") == "Not Paid").cast("double").alias("prev_not_paid"),
         F.lit(1.0).alias("has_prev"),
     )
     days = att.select("academic_year_id", "date").distinct()
     days = days.withColumn("day_no", F.row_number().over(Window.partitionBy("academic_year_id").orderBy("date")))
     early_days = days.filter(F.col("day_no") <= first_days).select("academic_year_id", "date")
+    s = F.col("attendancestatusid")
     early = att.join(F.broadcast(early_days), ["academic_year_id", "date"]).groupBy(*keys).agg(
-        F.count_if(F.col("attendancestatusid") == PRESENT).alias("p"),
-        F.count_if(F.col("attendancestatusid") == ABSENT).alias("a"),
+        F.count_if(s == PRESENT).alias("p"),
+        F.count_if(s == ABSENT).alias("early_absent"),
+        F.count_if(s == 3).alias("early_not_joined"),
+        F.max("classid").cast("double").alias("grade"),
+    )
+    early = early.select(
+        *keys,
+        "early_absent",
+        "early_not_joined",
+        "grade",
+        F.when((F.col("p") + F.col("early_absent")) > 0, F.col("p") / (F.col("p") + F.col("early_absent"))).alias("early_rate"),
     )
-    early = early.select(*keys, F.when((F.col("p") + F.col("a")) > 0, F.col("p") / (F.col("p") + F.col("a"))).alias("early_rate"))
     j = rows.join(prev, keys, "left").join(early, keys, "left")
-    feats = ["grade", "staff_flag", "prev_due_share", "has_prev", "early_rate"]
+    feats = ["grade", "classno_f", "staff_flag", "prev_due_share", "prev_not_paid", "has_prev", "early_rate",
+             "early_absent", "early_not_joined"]
     scored = _fit_and_score(j, feats)
     return scored.select(*keys, F.col("label").cast("int"), "risk")
