@@ -158,17 +158,18 @@ def attendance_parts(
     years: DataFrame,
     cutoff_date: str | None = "2024-04-01",
     cutoff_id: int = 17165,
-) -> tuple[DataFrame, DataFrame, DataFrame]:
+) -> tuple[DataFrame, DataFrame]:
     """The mergeable parts of the attendance fact.
 
-    * ``marks``: per (adm_no, academic_year_id, date) the flags has_a,
-      has_p, has_h, has_mark over all of that day's cells (merge: ``max``);
-    * ``students``: kept (adm_no, academic_year_id) with the grid class label
-      of their first grid row and its position (merge: ``min`` position);
+    * ``marks``: per (adm_no, academic_year_id, date) of a kept student the
+      flags has_a, has_p, has_h, has_mark over all of that day's cells, and
+      ``first_row``, the (doc_id, row_no, grid_class) of the student's first
+      grid row (merge: ``max`` of flags, ``min`` of first_row);
     * ``days``: the year's day columns (merge: distinct).
 
     Cells dated before ``cutoff_date`` of ids numbered above ``cutoff_id``
-    (marks from before the student's admission) are dropped first.
+    (marks from before the student's admission) are dropped first.  The
+    cells are reduced in one partial aggregation per (student, day).
     """
     keys = ["adm_no", "academic_year_id"]
     cells = grid_cells(grid, years).filter(kept_id())
@@ -182,63 +183,77 @@ def attendance_parts(
         F.max(F.coalesce(F.col("mark") == "P", F.lit(False))).alias("has_p"),
         F.max(F.coalesce(F.col("mark") == "H", F.lit(False))).alias("has_h"),
         F.max(F.col("mark").isNotNull()).alias("has_mark"),
+        F.min(F.struct("doc_id", "row_no", "grid_class")).alias("first_row"),
     )
-    students = cells.groupBy(*keys).agg(F.min(F.struct("doc_id", "row_no", "grid_class")).alias("first_row"))
     days = day_columns(grid, years).select("academic_year_id", "date").distinct()
-    return marks, students, days
+    return marks, days
 
 
-def merge_parts(
-    old: tuple[DataFrame, DataFrame, DataFrame], new: tuple[DataFrame, DataFrame, DataFrame]
-) -> tuple[DataFrame, DataFrame, DataFrame]:
+def merge_parts(old: tuple[DataFrame, DataFrame], new: tuple[DataFrame, DataFrame]) -> tuple[DataFrame, DataFrame]:
     """Combine the parts of two sets of grid files (used by the streaming job)."""
     keys = ["adm_no", "academic_year_id"]
     marks = old[0].unionByName(new[0]).groupBy(*keys, "date").agg(
-        *[F.max(c).alias(c) for c in ("has_a", "has_p", "has_h", "has_mark")]
+        *[F.max(c).alias(c) for c in ("has_a", "has_p", "has_h", "has_mark")], F.min("first_row").alias("first_row")
     )
-    students = old[1].unionByName(new[1]).groupBy(*keys).agg(F.min("first_row").alias("first_row"))
-    days = old[2].unionByName(new[2]).distinct()
-    return marks, students, days
+    days = old[1].unionByName(new[1]).distinct()
+    return marks, days
 
 
-def assemble_attendance(
-    marks: DataFrame, students: DataFrame, days: DataFrame, roster: DataFrame, classes: DataFrame
-) -> DataFrame:
+def assemble_attendance(marks: DataFrame, days: DataFrame, roster: DataFrame, classes: DataFrame) -> DataFrame:
     """The attendance fact from its parts: every kept student of a year gets every day of that year.
 
     Status: any ``A`` is 1 (absent), else ``P`` 2 (present), else ``H`` 4
     (holiday), else any other mark 0; a day without marks is 3 (not joined)
     before the student's first marked day of the year, else 0.
+
+    Plan: the day marks are folded into one row per student-year (a map of
+    date to status code, bounded by the school days of one year); the year's
+    day list (a bounded calendar) is broadcast and exploded against it, so
+    no large join is needed to add the unmarked days.
     """
     keys = ["adm_no", "academic_year_id"]
-    firsts = marks.groupBy(*keys).agg(F.min(F.when(F.col("has_mark"), F.col("date"))).alias("first_date"))
-    st = students.select(*keys, F.col("first_row.grid_class").alias("grid_class"))
-    full = st.join(F.broadcast(days), "academic_year_id")
-    full = full.join(marks, keys + ["date"], "left").join(firsts, keys, "left")
-    status = (
-        F.when(F.col("has_a"), ABSENT)
-        .when(F.col("has_p"), PRESENT)
-        .when(F.col("has_h"), HOLIDAY)
-        .when(F.col("has_mark"), OTHER)
-        .when(F.col("first_date").isNotNull() & (F.col("date") < F.col("first_date")), NOT_JOINED)
-        .otherwise(OTHER)
+    code = (
+        F.when(F.col("has_a"), ABSENT).when(F.col("has_p"), PRESENT).when(F.col("has_h"), HOLIDAY).when(F.col("has_mark"), OTHER)
     )
+    per_student = marks.groupBy(*keys).agg(
+        F.min("first_row").alias("first_row"),
+        F.min(F.when(F.col("has_mark"), F.col("date"))).alias("first_date"),
+        F.map_from_entries(F.collect_list(F.when(code.isNotNull(), F.struct(F.col("date"), code)))).alias("codes"),
+    )
+    year_days = days.groupBy("academic_year_id").agg(F.array_sort(F.collect_list("date")).alias("days"))
+
     lk = class_lookup(classes)
     roster_cls = roster_plan.roster_class_labels(roster).select(*keys, F.col("class").alias("roster_class"))
-    full = full.join(roster_cls, keys, "left")
+    st = per_student.join(roster_cls, keys, "left")
     by_roster = F.broadcast(lk.select(F.col("label").alias("roster_class"), "l_classno", "l_classid", "l_branchid"))
-    full = full.join(by_roster, "roster_class", "left")
+    st = st.join(by_roster, "roster_class", "left")
     by_grid = F.broadcast(
         lk.select(F.col("label").alias("g_label"), F.col("l_classid").alias("g_classid"), F.col("l_branchid").alias("g_branchid"))
     )
-    full = full.join(by_grid, normalize_class_label("grid_class") == F.col("g_label"), "left")
+    st = st.join(by_grid, normalize_class_label(F.col("first_row.grid_class")) == F.col("g_label"), "left")
+    st = st.select(
+        *keys,
+        "first_date",
+        "codes",
+        F.coalesce("l_classno", F.lit(0)).cast("int").alias("classno"),
+        F.coalesce("l_classid", "g_classid", F.lit(0)).cast("int").alias("classid"),
+        F.coalesce("l_branchid", "g_branchid", F.lit(0)).cast("int").alias("branchid"),
+    )
+    full = st.join(F.broadcast(year_days), "academic_year_id").select(
+        *keys, "first_date", "codes", "classno", "classid", "branchid", F.explode("days").alias("date")
+    )
+    status = F.coalesce(
+        F.element_at(F.col("codes"), F.col("date")),
+        F.when(F.col("first_date").isNotNull() & (F.col("date") < F.col("first_date")), F.lit(NOT_JOINED)),
+        F.lit(OTHER),
+    )
     return full.select(
         "adm_no",
         "date",
         F.col("academic_year_id").cast("int"),
-        F.coalesce("l_classno", F.lit(0)).cast("int").alias("classno"),
-        F.coalesce("l_classid", "g_classid", F.lit(0)).cast("int").alias("classid"),
-        F.coalesce("l_branchid", "g_branchid", F.lit(0)).cast("int").alias("branchid"),
+        "classno",
+        "classid",
+        "branchid",
         status.cast("int").alias("attendancestatusid"),
     )
 
@@ -252,8 +267,8 @@ def attendance_daily(
     cutoff_id: int = 17165,
 ) -> DataFrame:
     """The attendance fact: one status per rostered student and school day of the year."""
-    marks, students, days = attendance_parts(grid, roster, years, cutoff_date, cutoff_id)
-    return assemble_attendance(marks, students, days, roster, classes)
+    marks, days = attendance_parts(grid, roster, years, cutoff_date, cutoff_id)
+    return assemble_attendance(marks, days, roster, classes)
 
 
 def status_counts(fact: DataFrame) -> DataFrame:
