@@ -20,7 +20,12 @@ WS_CLASS = (
     r"[\x{09}-\x{0D}\x{1C}-\x{20}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
     r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 )
-_EDGE_WS = f"^{WS_CLASS}+|{WS_CLASS}+$"
+# The same characters as a plain set, for Spark's character-set trim.
+WS_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def _col(c: str | Column) -> Column:
@@ -28,8 +33,12 @@ def _col(c: str | Column) -> Column:
 
 
 def strip_ws(c: str | Column) -> Column:
-    """Remove Unicode white space at both ends; null stays null."""
-    return F.regexp_replace(_col(c).cast("string"), _EDGE_WS, "")
+    """Remove Unicode white space at both ends; null stays null.
+
+    Uses Spark's character-set trim, which is far cheaper than a regular
+    expression on every cell.
+    """
+    return F.btrim(_col(c).cast("string"), F.lit(WS_CHARS))
 
 
 def clean_text(c: str | Column) -> Column:

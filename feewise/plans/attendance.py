@@ -78,32 +78,33 @@ def student_rows(grid: DataFrame) -> DataFrame:
     return rows.filter(F.col("adm_no").isNotNull())
 
 
-def grid_cells(grid: DataFrame, years: DataFrame | None) -> DataFrame:
+def grid_cells(grid: DataFrame, years: DataFrame | None, keep_rows=None) -> DataFrame:
     """One row per (student row, day column): doc_id, row_no, adm_no, grid_class, date, academic_year_id, mark.
 
     ``mark`` is the stripped, upper-cased cell; blank or missing is null.
+    ``keep_rows``, if given, filters the student rows (tagged with the
+    year of their file's days) before they are exploded into cells, so rows
+    that are dropped anyway are never unpivoted.
     """
     days = day_columns(grid, years)
-    per_doc = days.groupBy("doc_id").agg(
-        F.collect_list(F.struct("pos", "date", "academic_year_id")).alias("days")
+    per_doc = days.groupBy("doc_id", "academic_year_id").agg(
+        F.collect_list(F.struct("pos", "date")).alias("days")
     )
     rows = student_rows(grid).join(per_doc, "doc_id")
+    if keep_rows is not None:
+        rows = keep_rows(rows)
     picked = F.transform(
         "days",
-        lambda d: F.struct(
-            d["date"].alias("date"),
-            d["academic_year_id"].alias("academic_year_id"),
-            F.get(F.col("cells"), d["pos"]).alias("cell"),
-        ),
+        lambda d: F.struct(d["date"].alias("date"), F.get(F.col("cells"), d["pos"]).alias("cell")),
     )
-    cells = rows.select("doc_id", "row_no", "adm_no", "grid_class", F.explode(picked).alias("c"))
+    cells = rows.select("doc_id", "row_no", "adm_no", "grid_class", "academic_year_id", F.explode(picked).alias("c"))
     return cells.select(
         "doc_id",
         "row_no",
         "adm_no",
         "grid_class",
         F.col("c.date").alias("date"),
-        F.col("c.academic_year_id").alias("academic_year_id"),
+        "academic_year_id",
         clean_upper(F.col("c.cell")).alias("mark"),
     )
 
@@ -172,12 +173,16 @@ def attendance_parts(
     cells are reduced in one partial aggregation per (student, day).
     """
     keys = ["adm_no", "academic_year_id"]
-    cells = grid_cells(grid, years).filter(kept_id())
+    roster_ids = roster_keys(roster)
+
+    def kept_rows(rows: DataFrame) -> DataFrame:
+        return rows.filter(kept_id()).join(roster_ids, keys, "left_semi")
+
+    cells = grid_cells(grid, years, kept_rows)
     if cutoff_date is not None:
         num = F.when(F.col("adm_no").rlike(r"^[0-9]+$"), F.col("adm_no").try_cast("bigint"))
         pre = (F.col("date") < F.lit(cutoff_date).cast("date")) & F.coalesce(num > cutoff_id, F.lit(False))
         cells = cells.filter(~pre)
-    cells = cells.join(roster_keys(roster), keys, "left_semi")
     marks = cells.groupBy(*keys, "date").agg(
         F.max(F.coalesce(F.col("mark") == "A", F.lit(False))).alias("has_a"),
         F.max(F.coalesce(F.col("mark") == "P", F.lit(False))).alias("has_p"),
