@@ -78,21 +78,17 @@ def student_rows(grid: DataFrame) -> DataFrame:
     return rows.filter(F.col("adm_no").isNotNull())
 
 
-def grid_cells(grid: DataFrame, years: DataFrame | None, keep_rows=None) -> DataFrame:
-    """One row per (student row, day column): doc_id, row_no, adm_no, grid_class, date, academic_year_id, mark.
-
-    ``mark`` is the stripped, upper-cased cell; blank or missing is null.
-    ``keep_rows``, if given, filters the student rows (tagged with the
-    year of their file's days) before they are exploded into cells, so rows
-    that are dropped anyway are never unpivoted.
-    """
+def rows_with_days(grid: DataFrame, years: DataFrame | None) -> DataFrame:
+    """Student rows joined to their file's day columns: one row per (row, year of its days)."""
     days = day_columns(grid, years)
     per_doc = days.groupBy("doc_id", "academic_year_id").agg(
         F.collect_list(F.struct("pos", "date")).alias("days")
     )
-    rows = student_rows(grid).join(per_doc, "doc_id")
-    if keep_rows is not None:
-        rows = keep_rows(rows)
+    return student_rows(grid).join(per_doc, "doc_id")
+
+
+def explode_days(rows: DataFrame) -> DataFrame:
+    """Unpivot rows from ``rows_with_days`` into one row per day cell with the normalized mark."""
     picked = F.transform(
         "days",
         lambda d: F.struct(d["date"].alias("date"), F.get(F.col("cells"), d["pos"]).alias("cell")),
@@ -109,6 +105,20 @@ def grid_cells(grid: DataFrame, years: DataFrame | None, keep_rows=None) -> Data
     )
 
 
+def grid_cells(grid: DataFrame, years: DataFrame | None, keep_rows=None) -> DataFrame:
+    """One row per (student row, day column): doc_id, row_no, adm_no, grid_class, date, academic_year_id, mark.
+
+    ``mark`` is the stripped, upper-cased cell; blank or missing is null.
+    ``keep_rows``, if given, filters the student rows (tagged with the
+    year of their file's days) before they are exploded into cells, so rows
+    that are dropped anyway are never unpivoted.
+    """
+    rows = rows_with_days(grid, years)
+    if keep_rows is not None:
+        rows = keep_rows(rows)
+    return explode_days(rows)
+
+
 def file_years(grid: DataFrame, years: DataFrame) -> DataFrame:
     """``(doc_id, academic_year_id)`` for files holding a day of that year."""
     return day_columns(grid, years).select("doc_id", "academic_year_id").distinct()
@@ -159,26 +169,24 @@ def attendance_parts(
     years: DataFrame,
     cutoff_date: str | None = "2024-04-01",
     cutoff_id: int = 17165,
-) -> tuple[DataFrame, DataFrame]:
+) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The mergeable parts of the attendance fact.
 
     * ``marks``: per (adm_no, academic_year_id, date) of a kept student the
-      flags has_a, has_p, has_h, has_mark over all of that day's cells, and
-      ``first_row``, the (doc_id, row_no, grid_class) of the student's first
-      grid row (merge: ``max`` of flags, ``min`` of first_row);
+      flags has_a, has_p, has_h, has_mark over all of that day's cells
+      (merge: ``max``); boolean buffers keep this a hash aggregation;
+    * ``students``: kept (adm_no, academic_year_id) with ``first_row``, the
+      (doc_id, row_no, grid_class) of the student's first grid row, taken
+      from the rows before the unpivot (merge: ``min``);
     * ``days``: the year's day columns (merge: distinct).
 
     Cells dated before ``cutoff_date`` of ids numbered above ``cutoff_id``
-    (marks from before the student's admission) are dropped first.  The
-    cells are reduced in one partial aggregation per (student, day).
+    (marks from before the student's admission) are dropped first.
     """
     keys = ["adm_no", "academic_year_id"]
-    roster_ids = roster_keys(roster)
-
-    def kept_rows(rows: DataFrame) -> DataFrame:
-        return rows.filter(kept_id()).join(roster_ids, keys, "left_semi")
-
-    cells = grid_cells(grid, years, kept_rows)
+    rows = rows_with_days(grid, years).filter(kept_id()).join(roster_keys(roster), keys, "left_semi")
+    students = rows.groupBy(*keys).agg(F.min(F.struct("doc_id", "row_no", "grid_class")).alias("first_row"))
+    cells = explode_days(rows)
     if cutoff_date is not None:
         num = F.when(F.col("adm_no").rlike(r"^[0-9]+$"), F.col("adm_no").try_cast("bigint"))
         pre = (F.col("date") < F.lit(cutoff_date).cast("date")) & F.coalesce(num > cutoff_id, F.lit(False))
@@ -188,23 +196,27 @@ def attendance_parts(
         F.max(F.coalesce(F.col("mark") == "P", F.lit(False))).alias("has_p"),
         F.max(F.coalesce(F.col("mark") == "H", F.lit(False))).alias("has_h"),
         F.max(F.col("mark").isNotNull()).alias("has_mark"),
-        F.min(F.struct("doc_id", "row_no", "grid_class")).alias("first_row"),
     )
     days = day_columns(grid, years).select("academic_year_id", "date").distinct()
-    return marks, days
+    return marks, students, days
 
 
-def merge_parts(old: tuple[DataFrame, DataFrame], new: tuple[DataFrame, DataFrame]) -> tuple[DataFrame, DataFrame]:
+def merge_parts(
+    old: tuple[DataFrame, DataFrame, DataFrame], new: tuple[DataFrame, DataFrame, DataFrame]
+) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Combine the parts of two sets of grid files (used by the streaming job)."""
     keys = ["adm_no", "academic_year_id"]
     marks = old[0].unionByName(new[0]).groupBy(*keys, "date").agg(
-        *[F.max(c).alias(c) for c in ("has_a", "has_p", "has_h", "has_mark")], F.min("first_row").alias("first_row")
+        *[F.max(c).alias(c) for c in ("has_a", "has_p", "has_h", "has_mark")]
     )
-    days = old[1].unionByName(new[1]).distinct()
-    return marks, days
+    students = old[1].unionByName(new[1]).groupBy(*keys).agg(F.min("first_row").alias("first_row"))
+    days = old[2].unionByName(new[2]).distinct()
+    return marks, students, days
 
 
-def assemble_attendance(marks: DataFrame, days: DataFrame, roster: DataFrame, classes: DataFrame) -> DataFrame:
+def assemble_attendance(
+    marks: DataFrame, students: DataFrame, days: DataFrame, roster: DataFrame, classes: DataFrame
+) -> DataFrame:
     """The attendance fact from its parts: every kept student of a year gets every day of that year.
 
     Status: any ``A`` is 1 (absent), else ``P`` 2 (present), else ``H`` 4
@@ -221,10 +233,10 @@ def assemble_attendance(marks: DataFrame, days: DataFrame, roster: DataFrame, cl
         F.when(F.col("has_a"), ABSENT).when(F.col("has_p"), PRESENT).when(F.col("has_h"), HOLIDAY).when(F.col("has_mark"), OTHER)
     )
     per_student = marks.groupBy(*keys).agg(
-        F.min("first_row").alias("first_row"),
         F.min(F.when(F.col("has_mark"), F.col("date"))).alias("first_date"),
         F.map_from_entries(F.collect_list(F.when(code.isNotNull(), F.struct(F.col("date"), code)))).alias("codes"),
     )
+    per_student = students.join(per_student, keys, "left")
     year_days = days.groupBy("academic_year_id").agg(F.array_sort(F.collect_list("date")).alias("days"))
 
     lk = class_lookup(classes)
@@ -272,8 +284,8 @@ def attendance_daily(
     cutoff_id: int = 17165,
 ) -> DataFrame:
     """The attendance fact: one status per rostered student and school day of the year."""
-    marks, days = attendance_parts(grid, roster, years, cutoff_date, cutoff_id)
-    return assemble_attendance(marks, days, roster, classes)
+    marks, students, days = attendance_parts(grid, roster, years, cutoff_date, cutoff_id)
+    return assemble_attendance(marks, students, days, roster, classes)
 
 
 def status_counts(fact: DataFrame) -> DataFrame:

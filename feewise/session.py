@@ -29,7 +29,7 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "feewi
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-        .config("spark.driver.memory", "8g")
+        .config("spark.driver.memory", "16g")
     )
     for k, v in JOB_SETTINGS.items():
         builder = builder.config(k, v)
