@@ -65,13 +65,22 @@ def gateway_transactions(export: DataFrame) -> DataFrame:
 
 
 def duplicate_counts(export: DataFrame) -> DataFrame:
-    """Rows and distinct ids before the dedupe, and transactions after it (one row)."""
+    """``(measure, value)``: rows and distinct ids before the dedupe, transactions after it."""
     clean = cleaned_export(export).filter(F.col("gateway_txn_id").isNotNull())
     before = clean.agg(
         F.count(F.lit(1)).alias("rows_before"), F.count_distinct("gateway_txn_id").alias("ids_before")
+    ).select(
+        F.explode(
+            F.array(
+                F.struct(F.lit("rows_before").alias("measure"), F.col("rows_before").alias("value")),
+                F.struct(F.lit("ids_before").alias("measure"), F.col("ids_before").alias("value")),
+            )
+        ).alias("m")
+    ).select("m.*")
+    after = gateway_transactions(export).agg(F.count(F.lit(1)).alias("value")).select(
+        F.lit("transactions_after").alias("measure"), "value"
     )
-    after = gateway_transactions(export).agg(F.count(F.lit(1)).alias("transactions_after"))
-    return before.crossJoin(after)
+    return before.unionByName(after)
 
 
 def duplicate_ids(export: DataFrame) -> DataFrame:
