@@ -206,7 +206,7 @@ def normalized_phone(c: str) -> Column:
     return F.when(p != "", p)
 
 
-def sibling_families(spark: SparkSession, roster: DataFrame, max_rounds: int = 50) -> DataFrame:
+def sibling_families(spark: SparkSession, roster: DataFrame) -> DataFrame:
     """Families: keys linked, directly or through others, by father id number or phone."""
     rows = keyed_rows(roster)
     nodes = rows.select("adm_no").distinct()
@@ -214,7 +214,7 @@ def sibling_families(spark: SparkSession, roster: DataFrame, max_rounds: int = 5
         rows.select("adm_no", F.concat(F.lit("p:"), normalized_phone("phone_no")).alias("attr"))
     )
     links = links.filter(F.col("attr").isNotNull()).distinct()
-    comp = connected_components(spark, nodes, links, "adm_no", "attr", max_rounds=max_rounds)
+    comp = connected_components(spark, nodes, links, "adm_no", "attr")
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("family_size"))
     return comp.join(sizes, "component").select(
         "adm_no", F.col("component").alias("family_id"), "family_size"

@@ -74,3 +74,10 @@ def test_connected_components_match_union_find(spark):
     ldf = spark.createDataFrame(links, "adm_no string, attr string")
     got = {r["adm_no"]: r["component"] for r in connected_components(spark, ndf, ldf, "adm_no", "attr").collect()}
     assert got == _brute_components(nodes, links)
+
+
+def test_a_chain_of_200_nodes_is_one_component(spark):
+    nodes = spark.range(200).withColumnRenamed("id", "n")
+    links = nodes.selectExpr("n", "n as a").union(nodes.filter("n > 0").selectExpr("n", "n - 1 as a"))
+    got = connected_components(spark, nodes, links, "n", "a")
+    assert [tuple(r) for r in got.groupBy("component").count().collect()] == [(0, 200)]
