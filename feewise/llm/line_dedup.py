@@ -102,7 +102,9 @@ def repeated_runs(docs: DataFrame, least_chars: int = LEAST_CHARS, window: int =
 
     first = hashed.select(F.col("doc_id").alias("first_id"), F.col("hashes").alias("first_hashes"))
     runs = pairs.join(first, "first_id").join(hashed, "doc_id").select("doc_id", _equal_runs(least_chars).alias("runs"))
-    return runs.filter("size(runs) > 0").groupBy("doc_id").agg(F.flatten(F.collect_set("runs")).alias("cuts"))
+    cuts = runs.filter("size(runs) > 0").groupBy("doc_id").agg(F.flatten(F.collect_set("runs")).alias("cuts"))
+    # From here on nothing needs the fingerprints any more; Spark can free their shuffle files.
+    return cuts.checkpoint()
 
 
 def drop_repeated_passages(docs: DataFrame, least_chars: int = LEAST_CHARS, window: int = WINDOW) -> DataFrame:
