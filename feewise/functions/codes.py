@@ -44,9 +44,11 @@ def map_codes(c: str | Column, mapping: Mapping, default: Column | None = None)
 
 
 def year_from_label(c: str | Column, labels: Mapping[str, int] = DEFAULT_YEAR_LABELS) -> Column:
-    """Year id from a sheet or file name carrying a ``yyyy-yy`` label; unknown is null."""
-    label = F.regexp_extract(_col(c), r"(\d{4}-\d{2})", 1)
-    return map_codes(label, labels).cast("int")
+    """Year id from a sheet or file name carrying a ``yyyy-yy`` label; a name without a known label fails the job."""
+    name = _col(c)
+    year = map_codes(F.regexp_extract(name, r"(\d{4}-\d{2})", 1), labels).cast("int")
+    unknown = F.raise_error(F.concat(F.lit("no known academic year in the name "), name)).cast("int")
+    return F.when(year.isNotNull() | name.isNull(), year).otherwise(unknown)
 
 
 def year_from_portal_url(url: str | Column, portal_years: Mapping[int, int] = DEFAULT_PORTAL_YEARS) -> Column:

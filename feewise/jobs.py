@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from feewise.plans import attendance as att
-from feewise.plans import checks, gateway, ledger, portal, reports, roster
+from feewise.plans import checks, gateway, ledger, portal, refresh, reports, roster
 from feewise.sources.html import html_grid_rows as _html_grid_rows
 from feewise.sources.tables import Inputs
 
@@ -49,8 +49,8 @@ def gateway_table(spark: SparkSession, base: str) -> DataFrame:
 
 
 def attendance_daily(spark: SparkSession, base: str) -> DataFrame:
-    """The attendance fact (see ``feewise.plans.attendance.attendance_daily``)."""
-    return attendance_fact(spark, base)
+    """One status per rostered student and school day. Written in full, see ``refresh.build_table``."""
+    return refresh.build_table(spark, base, "attendance_daily")
 
 
 def attendance_dims(spark: SparkSession, base: str) -> DataFrame:
@@ -86,6 +86,11 @@ def attendance_trend(spark: SparkSession, base: str) -> DataFrame:
     return reports.attendance_trend(attendance_fact(spark, base))
 
 
+def attendance_status_by_month(spark: SparkSession, base: str) -> DataFrame:
+    """Days present, absent, on holiday and not joined per student and month."""
+    return att.status_by_month(attendance_fact(spark, base))
+
+
 def chronic_absentees(spark: SparkSession, base: str, threshold: int = 30) -> DataFrame:
     return reports.chronic_absentees(attendance_fact(spark, base), threshold)
 
@@ -118,7 +123,8 @@ def calendar_dim(spark: SparkSession, base: str) -> DataFrame:
 
 
 def fee_ledger(spark: SparkSession, base: str) -> DataFrame:
-    return ledger.fees_table(_in(spark, base).fee_ledger_rows)
+    """The fees table: one row per student and year. Written in full, see ``refresh.build_table``."""
+    return refresh.build_table(spark, base, "fee_ledger")
 
 
 def payment_status_dim(spark: SparkSession, base: str) -> DataFrame:
@@ -139,7 +145,7 @@ def scheduled_fees(spark: SparkSession, base: str) -> DataFrame:
 
 
 def ledger_overrides(spark: SparkSession, base: str) -> DataFrame:
-    return ledger.ledger_overrides(_in(spark, base).fee_ledger_rows)
+    return refresh.override_ledger(spark, base)
 
 
 def staff_children_fees(spark: SparkSession, base: str, year: int = 2) -> DataFrame:
@@ -164,7 +170,8 @@ def ledger_unique_check(spark: SparkSession, base: str) -> DataFrame:
 
 
 def gateway_transactions(spark: SparkSession, base: str) -> DataFrame:
-    return gateway_table(spark, base)
+    """One successful transaction per gateway id. Written in full, see ``refresh.build_table``."""
+    return refresh.build_table(spark, base, "gateway_transactions")
 
 
 def gateway_duplicate_ids(spark: SparkSession, base: str) -> DataFrame:
@@ -236,7 +243,8 @@ def html_grid_rows(spark: SparkSession, base: str) -> DataFrame:
 
 
 def receipts_collection(spark: SparkSession, base: str) -> DataFrame:
-    return receipts_table(spark, base)
+    """The day-wise collection table. Written in full, see ``refresh.build_table``."""
+    return refresh.build_table(spark, base, "receipts_collection")
 
 
 def flat_receipts(spark: SparkSession, base: str) -> DataFrame:
@@ -244,15 +252,18 @@ def flat_receipts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def fee_collection_portal(spark: SparkSession, base: str) -> DataFrame:
-    return portal.fee_collection_portal(_in(spark, base).portal_pages)
+    """The portal's fee totals per student. Written in full, see ``refresh.build_table``."""
+    return refresh.build_table(spark, base, "fee_collection_portal")
 
 
 def concession_lines(spark: SparkSession, base: str) -> DataFrame:
-    return portal.concession_lines(_in(spark, base).portal_pages)
+    """The concession lines of the portal. Written in full, see ``refresh.build_table``."""
+    return refresh.build_table(spark, base, "concession_lines")
 
 
 def portal_payments(spark: SparkSession, base: str) -> DataFrame:
-    return portal.portal_payments(_in(spark, base).portal_pages)
+    """The online payments listed by the portal. Written in full, see ``refresh.build_table``."""
+    return refresh.build_table(spark, base, "portal_payments")
 
 
 def non_cash_receipts(spark: SparkSession, base: str) -> DataFrame:
@@ -332,12 +343,13 @@ def enrolment_status(spark: SparkSession, base: str) -> DataFrame:
 
 
 def student_years(spark: SparkSession, base: str) -> DataFrame:
-    i = _in(spark, base)
-    return roster.student_years(i.roster_rows, i.tc_list)
+    """The students table: one row per student and year. Written in full, see ``refresh.build_table``."""
+    return refresh.build_table(spark, base, "student_years")
 
 
 def student_master(spark: SparkSession, base: str) -> DataFrame:
-    return roster.student_master(_in(spark, base).roster_rows)
+    """One personal record per student. Written in full, see ``refresh.build_table``."""
+    return refresh.build_table(spark, base, "student_master")
 
 
 def roster_leavers_joiners(spark: SparkSession, base: str) -> DataFrame:
@@ -353,7 +365,7 @@ def top_grade_students(spark: SparkSession, base: str) -> DataFrame:
 
 
 def invalid_birth_dates(spark: SparkSession, base: str) -> DataFrame:
-    return roster.invalid_birth_dates(_in(spark, base).roster_rows)
+    return refresh.report_birth_dates(spark, base)
 
 
 def roster_column_checks(spark: SparkSession, base: str) -> DataFrame:
@@ -388,28 +400,22 @@ def withdrawn_student_cascade(spark: SparkSession, base: str) -> DataFrame:
 
 
 def nightly_refresh(spark: SparkSession, base: str) -> DataFrame:
-    from feewise.plans.refresh import nightly_refresh as run
-
-    return run(spark, base)
+    return refresh.nightly_refresh(spark, base)
 
 
 def ledger_snapshot_reload(spark: SparkSession, base: str) -> DataFrame:
-    from feewise.plans.refresh import ledger_snapshot_reload as run
-
-    return run(spark, base)
+    return refresh.ledger_snapshot_reload(spark, base)
 
 
 def audit_csv_export(spark: SparkSession, base: str) -> DataFrame:
-    from feewise.plans.refresh import audit_csv_export as run
-
-    return run(spark, base)
+    return refresh.audit_csv_export(spark, base)
 
 
 def receipts_incremental_merge(spark: SparkSession, base: str) -> DataFrame:
     from feewise.plans.merge import merge_receipts
     from feewise.sources.store import TableStore
 
-    return merge_receipts(spark, _in(spark, base).portal_pages, TableStore(spark))
+    return merge_receipts(spark, _in(spark, base).portal_pages, TableStore.for_input(spark, base))
 
 
 def term_report_by_class(spark: SparkSession, base: str) -> DataFrame:
@@ -420,7 +426,7 @@ def term_report_by_class(spark: SparkSession, base: str) -> DataFrame:
     i = _in(spark, base)
     labels = [r["class"] for r in i.class_sections.select("class").distinct().collect()]
     report = term_report(i.workbook_grid, labels)
-    store = TableStore(spark)
+    store = TableStore.for_input(spark, base)
     store.replace("term_report_by_class", report, partition_by=["class"])
     printed = printed_copy(store.read("term_report_by_class"))
     printed.write.mode("errorifexists").option("header", True).partitionBy("class").csv(

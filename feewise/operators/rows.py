@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feewise.session import checkpoint_dir
+
 OrderSpec = Sequence[str | Column]
 
 
@@ -46,52 +48,30 @@ def drop_last_rows(df: DataFrame, doc_col: str, pos_col: str, n: int) -> DataFra
     return df.join(tail, [doc_col, pos_col], "left_anti")
 
 
+def serial_ids(df: DataFrame, id_col: str) -> DataFrame:
+    """Add gap-free ids 1..n in the order of the partitions and of the rows in them.
+
+    The rows are written to the shared checkpoint folder once, each with its
+    place in its partition, so what comes before is computed once and the
+    ids stay the same afterwards.  Only the sizes of the partitions, one row
+    for each, are summed up in one task.
+    """
+    checkpoint_dir(df.sparkSession)
+    placed = df.withColumn("__place", F.monotonically_increasing_id()).checkpoint()
+    part = F.shiftright("__place", 33)
+    sizes = placed.groupBy(part.alias("__part")).agg(F.count(F.lit(1)).alias("__n"))
+    before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select("__part", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__start"))
+    row = F.col("__place").bitwiseAND(2**33 - 1)
+    numbered = placed.join(F.broadcast(starts), part == F.col("__part"))
+    return numbered.withColumn(id_col, (row + F.col("__start") + 1).cast("bigint")).drop("__place", "__part", "__start")
+
+
 def number_values(df: DataFrame, value_col: str, order: OrderSpec, id_col: str) -> DataFrame:
     """Number the distinct values of a column 1..k by the first row of each value in ``order``.
 
-    Used for small code dimensions (payment statuses, staff names): the
-    distinct values are reduced with a partial aggregation first, and only
-    that small result is ranked.
-    """
-    keyed = df.filter(F.col(value_col).isNotNull()).select(
-        value_col, F.struct(*_cols(order)).alias("__first")
-    )
-    firsts = keyed.groupBy(value_col).agg(F.min("__first").alias("__first"))
-    w = Window.orderBy("__first", value_col)
-    return firsts.select(F.row_number().over(w).cast("int").alias(id_col), value_col)
-
-
-def serial_ids(
-    df: DataFrame,
-    id_col: str,
-    group_cols: Sequence[str],
-    order: OrderSpec,
-    buckets: int = 64,
-) -> DataFrame:
-    """Add gap-free ids 1..n.
-
-    Rows are numbered within each group (``group_cols``, a bounded unit such
-    as one page or one key) in ``order``; each group then gets an offset:
-    groups are hashed into ``buckets``, bucket totals (one row per bucket)
-    give the bucket offsets, and a running sum inside each bucket gives the
-    group offsets.  No step ranks the whole table in one task, and the
-    result is deterministic.
+    The values are reduced before the shuffle and sorted over all tasks.
     """
-    g = "__grp_bucket"
-    keyed = df.withColumn(g, F.pmod(F.xxhash64(*group_cols), F.lit(buckets)))
-    w_in = Window.partitionBy(*group_cols).orderBy(*_cols(order))
-    numbered = keyed.withColumn("__rn", F.row_number().over(w_in))
-
-    sizes = keyed.groupBy(g, *group_cols).agg(F.count(F.lit(1)).alias("__n"))
-    within = Window.partitionBy(g).orderBy(*group_cols).rowsBetween(Window.unboundedPreceding, -1)
-    sizes = sizes.withColumn("__goff", F.coalesce(F.sum("__n").over(within), F.lit(0)))
-    totals = sizes.groupBy(g).agg(F.sum("__n").alias("__bn"))
-    across = Window.orderBy(g).rowsBetween(Window.unboundedPreceding, -1)
-    totals = totals.withColumn("__boff", F.coalesce(F.sum("__bn").over(across), F.lit(0))).drop("__bn")
-    offsets = sizes.join(F.broadcast(totals), g).select(
-        *group_cols, (F.col("__goff") + F.col("__boff")).alias("__off")
-    )
-    out = numbered.join(offsets, list(group_cols))
-    return out.withColumn(id_col, (F.col("__off") + F.col("__rn")).cast("bigint")).drop(
-        "__rn", "__off", g
-    )
+    keyed = df.filter(F.col(value_col).isNotNull()).select(value_col, F.struct(*_cols(order)).alias("__first"))
+    firsts = keyed.groupBy(value_col).agg(F.min("__first").alias("__first")).orderBy("__first", value_col)
+    return serial_ids(firsts, id_col).select(F.col(id_col).cast("int"), value_col)

@@ -84,7 +84,9 @@ def rows_with_days(grid: DataFrame, years: DataFrame | None) -> DataFrame:
     per_doc = days.groupBy("doc_id", "academic_year_id").agg(
         F.collect_list(F.struct("pos", "date")).alias("days")
     )
-    return student_rows(grid).join(per_doc, "doc_id")
+    # A sheet is small as stored but has hundreds of cells in a row, so its rows are dealt out to all tasks first.
+    tasks = int(grid.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return student_rows(grid).repartition(tasks, "doc_id", "row_no").join(per_doc, "doc_id")
 
 
 def explode_days(rows: DataFrame) -> DataFrame:
@@ -355,3 +357,13 @@ def calendar_dim(years: DataFrame, grid: DataFrame) -> DataFrame:
         F.date_format("date", "EEEE").alias("weekday"),
         hol.cast("int").alias("is_holiday"),
     )
+
+
+def status_by_month(fact: DataFrame) -> DataFrame:
+    """Days of each status per student, year and month, with the student's class."""
+    status = F.col("attendancestatusid")
+    names = {"present": PRESENT, "absent": ABSENT, "holiday": HOLIDAY, "not_joined": NOT_JOINED, "other": OTHER}
+    month = F.trunc("date", "month").alias("month")
+    return fact.groupBy("adm_no", "academic_year_id", month, "classno").agg(
+        *[F.count_if(status == code).alias(name) for name, code in names.items()]
+    )

@@ -1,7 +1,7 @@
 """Incremental upsert of receipts into a stored table.
 
-Pages are processed in fetch order, one fetch day at a time.  Each batch's
-receipts are merged into the stored table by receipt number: the row from
+All new pages are merged in one pass.  Their receipts go into the stored
+table by receipt number: the row from
 the later-fetched page wins (within a page, the later row), new receipt
 numbers are inserted and none is deleted.  The merge keeps, for every
 receipt number, the greatest (fetched_at, page_id, position), so it is
@@ -40,19 +40,19 @@ def merge_batch(current: DataFrame | None, rows: DataFrame) -> DataFrame:
 
 
 def merge_receipts(spark: SparkSession, pages: DataFrame, store: TableStore, name: str = "receipts_merged") -> DataFrame:
-    """Merge every not yet processed receipts page into the stored table; return the table."""
+    """Merge every not yet processed receipts page into the stored table; return the table.
+
+    The log of pages is written last: after a stop in between, the next run
+    merges the same pages again, which changes nothing.
+    """
     log_name = f"{name}_pages"
     receipts = pages.filter(F.col("report") == "receipts")
-    if store.exists(log_name):
-        receipts = receipts.join(store.read(log_name), "page_id", "left_anti")
-    days = [r["d"] for r in receipts.select(F.to_date("fetched_at").alias("d")).distinct().orderBy("d").collect()]
-    for day in days:
-        batch = receipts.filter(F.to_date("fetched_at") == F.lit(day))
+    done = store.read(log_name) if store.exists(log_name) else None
+    if done is not None:
+        receipts = receipts.join(done, "page_id", "left_anti")
+    if done is None or not receipts.select("page_id").isEmpty():
         current = store.read(name) if store.exists(name) else None
-        merged = merge_batch(current, receipts_with_source(batch, latest=False))
-        store.replace(name, merged)
-        done = batch.select("page_id")
-        if store.exists(log_name):
-            done = store.read(log_name).unionByName(done).distinct()
-        store.replace(log_name, done)
+        store.replace(name, merge_batch(current, receipts_with_source(receipts, latest=False)))
+        new = receipts.select("page_id")
+        store.replace(log_name, new if done is None else done.unionByName(new))
     return store.read(name).select(*OUTPUT_COLS)

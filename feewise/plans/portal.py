@@ -298,7 +298,7 @@ def concession_lines(pages: DataFrame) -> DataFrame:
         parse_amount("discount_raw").alias("discount_given"),
         F.col("academic_year_id").cast("int").alias("academic_year_id"),
     )
-    with_ids = serial_ids(kept, "id", ["page_id"], [F.col("table_no"), F.col("row_no")])
+    with_ids = serial_ids(kept, "id")
     return with_ids.select("id", "date", "student_number", "discount_given", "academic_year_id")
 
 

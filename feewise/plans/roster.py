@@ -106,7 +106,7 @@ def student_years(roster: DataFrame, tc_list: DataFrame) -> DataFrame:
     out = first.join(enrolment_status(roster, tc_list), KEY).withColumn(
         "branch_id", branch_from_grade("grade_id")
     )
-    out = serial_ids(out, "id", KEY, [F.col("adm_no")])
+    out = serial_ids(out, "id")
     return out.select("id", "adm_no", "academic_year_id", "class_nos", "grade_id", "branch_id", "status_id")
 
 

@@ -35,6 +35,24 @@ def section_label(first_cell, classes: list[str]):
     return expr if expr is not None else F.lit(None).cast("string")
 
 
+def fill_down(rows: DataFrame, source: str, target: str, block_rows: int = 5000) -> DataFrame:
+    """Add ``target``: the last non-null ``source`` at or above each row of a workbook.
+
+    Rows are filled within blocks of ``block_rows`` rows.  What a block
+    starts with comes from the last label of each block before it, one row
+    per block, so a long workbook is spread over many tasks.
+    """
+    key = ["doc_id", "__block"]
+    rows = rows.withColumn("__block", F.floor(F.col("row_no") / block_rows))
+    last = F.max(F.when(F.col(source).isNotNull(), F.struct("row_no", source)))[source]
+    above = Window.partitionBy("doc_id").orderBy("__block").rowsBetween(Window.unboundedPreceding, -1)
+    ends = rows.groupBy(*key).agg(last.alias("__last"))
+    starts = ends.select(*key, F.last("__last", True).over(above).alias("__start"))
+    within = Window.partitionBy(*key).orderBy("row_no").rowsBetween(Window.unboundedPreceding, 0)
+    filled = rows.withColumn(target, F.last(source, True).over(within)).join(starts, key)
+    return filled.withColumn(target, F.coalesce(target, "__start")).drop("__block", "__start")
+
+
 def term_report(grid: DataFrame, class_labels: list[str], surcharge: int = 400) -> DataFrame:
     """Student rows of the workbooks with their section label and four term amounts.
 
@@ -54,10 +72,8 @@ def term_report(grid: DataFrame, class_labels: list[str], surcharge: int = 400)
     )
     body = body.filter(~summary)
     body = body.withColumn("section_start", section_label(first, class_labels))
-    w = Window.partitionBy("doc_id").orderBy("row_no").rowsBetween(Window.unboundedPreceding, 0)
-    body = body.withColumn(
-        "class", F.coalesce(F.last("section_start", True).over(w), F.lit(DEFAULT_SECTION))
-    )
+    body = fill_down(body, "section_start", "class")
+    body = body.withColumn("class", F.coalesce("class", F.lit(DEFAULT_SECTION)))
     body = body.join(header, "doc_id")
 
     def field(name: str):

@@ -22,6 +22,7 @@ hundred records), so a page is the unit of parallelism.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -42,83 +43,83 @@ BLOCK_SCHEMA = T.StructType(
     ]
 )
 
+@dataclass
+class _Table:
+    """An open table, with the row and the cell that are open in it."""
+
+    number: int
+    class_: str | None
+    next_row: int = 0
+    row: list[str] | None = None
+    is_header: bool = False
+    cell: list[str] | None = None
+
+
 class _PageParser(HTMLParser):
     """Collects the blocks of one page; see the module docstring."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[tuple] = []
-        self._tables: list[list] = []  # [table_no, class, next_row_no]
-        self._table_count = 0
-        self._row: list | None = None  # [cells, has_th]
-        self._cell: list[str] | None = None
-        self._cell_is_th = False
+        self._open: list[_Table] = []  # a table in a cell of another one stands above it
+        self._count = 0
 
-    # -- helpers -------------------------------------------------------
     def _close_cell(self) -> None:
-        if self._cell is not None and self._row is not None:
-            self._row[0].append("".join(self._cell).strip())
-            if self._cell_is_th:
-                self._row[1] = True
-        self._cell = None
-        self._cell_is_th = False
+        table = self._open[-1]
+        if table.cell is not None:
+            table.row.append("".join(table.cell).strip())
+        table.cell = None
 
     def _close_row(self) -> None:
         self._close_cell()
-        if self._row is not None and self._tables:
-            table = self._tables[-1]
-            if self._row[0]:
-                self.blocks.append(("row", table[0], table[1], table[2], self._row[1], self._row[0], None))
-            table[2] += 1
-        self._row = None
-
-    # -- parser callbacks ----------------------------------------------
+        table = self._open[-1]
+        if table.row is not None:
+            if table.row:
+                self.blocks.append(("row", table.number, table.class_, table.next_row, table.is_header, table.row, None))
+            table.next_row += 1
+        table.row, table.is_header = None, False
+
     def handle_starttag(self, tag, attrs):
         if tag == "table":
-            self._close_cell()
-            cls = None
-            for k, v in attrs:
-                if k == "class":
-                    cls = v
-            self._tables.append([self._table_count, cls, 0])
-            self._table_count += 1
-        elif not self._tables:
+            self._open.append(_Table(self._count, dict(attrs).get("class")))
+            self._count += 1
+        elif not self._open:
             return
         elif tag == "tr":
             self._close_row()
-            self._row = [[], False]
+            self._open[-1].row = []
         elif tag in ("td", "th"):
             self._close_cell()
-            if self._row is None:
-                self._row = [[], False]
-            self._cell = []
-            self._cell_is_th = tag == "th"
+            table = self._open[-1]
+            table.row = [] if table.row is None else table.row
+            table.cell = []
+            table.is_header |= tag == "th"
 
     def handle_endtag(self, tag):
-        if not self._tables:
+        if not self._open:
             return
         if tag == "table":
             self._close_row()
-            self._tables.pop()
+            self._open.pop()
         elif tag == "tr":
             self._close_row()
         elif tag in ("td", "th"):
             self._close_cell()
 
     def handle_data(self, data):
-        if self._cell is not None:
-            self._cell.append(data)
-        elif not self._tables:
-            for line in data.splitlines():
-                line = line.strip()
-                if line:
-                    self.blocks.append(("text", None, None, None, None, None, line))
+        # The text of a cell includes that of the tables in it.
+        for table in self._open:
+            if table.cell is not None:
+                table.cell.append(data)
+        if not self._open:
+            lines = (line.strip() for line in data.splitlines())
+            self.blocks += [("text", None, None, None, None, None, line) for line in lines if line]
 
     def finish(self) -> list[tuple]:
         self.close()
-        while self._tables:
+        while self._open:
             self._close_row()
-            self._tables.pop()
+            self._open.pop()
         return self.blocks
 
 
@@ -130,27 +131,26 @@ def parse_page(html: str | None) -> list[tuple]:
     return parser.finish()
 
 
+BATCH_ROWS = 20_000
+
+
 def _blocks_fn(carry: tuple[str, ...], arrow_schema: pa.Schema):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows: list[tuple] = []
+
+        def batch_of(rows: list[tuple]) -> pa.RecordBatch:
+            columns = zip(*rows, strict=True) if rows else [[] for _ in arrow_schema]
+            arrays = [pa.array(c, f.type) for c, f in zip(columns, arrow_schema, strict=True)]
+            return pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
+
         for batch in batches:
-            cols = {name: [] for name in arrow_schema.names}
-            ids = batch.column("page_id").to_pylist()
-            htmls = batch.column("html").to_pylist()
-            extra = [batch.column(c).to_pylist() for c in carry]
-            for n, (page_id, html) in enumerate(zip(ids, htmls)):
-                for i, (kind, tno, tcls, rno, hdr, cells, text) in enumerate(parse_page(html)):
-                    cols["page_id"].append(page_id)
-                    cols["block_no"].append(i)
-                    cols["kind"].append(kind)
-                    cols["table_no"].append(tno)
-                    cols["table_class"].append(tcls)
-                    cols["row_no"].append(rno)
-                    cols["is_header"].append(hdr)
-                    cols["cells"].append(cells)
-                    cols["text"].append(text)
-                    for c, values in zip(carry, extra):
-                        cols[c].append(values[n])
-            yield pa.RecordBatch.from_pydict(cols, schema=arrow_schema)
+            extra = zip(*[batch.column(c).to_pylist() for c in carry], strict=True) if carry else [()] * batch.num_rows
+            for page_id, html, more in zip(batch.column("page_id"), batch.column("html"), extra, strict=True):
+                rows += [(page_id.as_py(), i, *block, *more) for i, block in enumerate(parse_page(html.as_py()))]
+                if len(rows) >= BATCH_ROWS:
+                    yield batch_of(rows)
+                    rows = []
+        yield batch_of(rows)
 
     return run
 

@@ -1,9 +1,10 @@
 """Stored tables with safe replacement.
 
 A table lives in its own folder under the storage root.  Every write goes
-to a new version folder (``v=<UTC timestamp>-<run id>``), and the table's
-current contents are its newest version that Spark finished writing (the
-commit marker ``_SUCCESS`` is present).  A job that stops half way
+to a new version folder (``v=<UTC timestamp>-<run id>``), is checked there,
+and only then gets the marker ``_CURRENT``.  The table's contents are its
+newest version with that marker.  A job that stops half way, or whose rows
+fail their check,
 therefore leaves the previous contents current, a rerun simply writes
 another version, and each replaced version stays on disk as the timestamped
 snapshot of the old contents.  Nothing is ever deleted.
@@ -15,6 +16,7 @@ works on local disk, HDFS or an object store.
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
 import uuid
 from collections.abc import Callable, Sequence
 
@@ -22,9 +24,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feewise.session import storage_root
 
+CURRENT = "_CURRENT"
+
+
 class TableStore:
     """Versioned Parquet tables under ``root``."""
 
+    @classmethod
+    def for_input(cls, spark: SparkSession, base: str) -> TableStore:
+        """The store of the tables built from one input folder; other folders have their own."""
+        return cls(spark, f"{storage_root(spark)}/{hashlib.sha256(base.rstrip('/').encode()).hexdigest()[:16]}")
+
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = (root or storage_root(spark)).rstrip("/")
@@ -38,13 +48,20 @@ class TableStore:
     def _fs(self, path: str):
         return self._Path(path).getFileSystem(self._conf)
 
+    def _columns(self, marker: str) -> list[str]:
+        """The columns in the order in which the table was given."""
+        stream = self._fs(marker).open(self._Path(marker))
+        names = bytes(stream.readAllBytes()).decode().split("\n")
+        stream.close()
+        return names
+
     # -- tables ----------------------------------------------------------
     def table_dir(self, name: str) -> str:
         return f"{self.root}/{name}"
 
     def current_version(self, name: str) -> str | None:
-        """The newest completely written version folder, or None."""
-        done = [v for v in self.versions(name) if self._exists(f"{self.table_dir(name)}/{v}/_SUCCESS")]
+        """The newest version folder that was written and checked, or None."""
+        done = self.versions(name)
         return done[-1] if done else None
 
     def exists(self, name: str) -> bool:
@@ -54,16 +71,18 @@ class TableStore:
         version = self.current_version(name)
         if version is None:
             raise FileNotFoundError(f"no stored table {name!r} under {self.root}")
-        return self.spark.read.parquet(f"{self.table_dir(name)}/{version}")
+        rows = self.spark.read.parquet(f"{self.table_dir(name)}/{version}")
+        # Spark moves partition columns to the end; the marker knows their place.
+        return rows.select(self._columns(f"{self.table_dir(name)}/{version}/{CURRENT}"))
 
     def versions(self, name: str) -> list[str]:
-        """All version folders of a table, oldest first (the snapshots)."""
+        """All written and checked versions of a table, oldest first (the snapshots)."""
         d = self._Path(self.table_dir(name))
         fs = self._fs(self.table_dir(name))
         if not fs.exists(d):
             return []
         names = [str(s.getPath().getName()) for s in fs.listStatus(d) if s.isDirectory()]
-        return sorted(n for n in names if n.startswith("v="))
+        return sorted(n for n in names if n.startswith("v=") and self._exists(f"{self.table_dir(name)}/{n}/{CURRENT}"))
 
     def replace(
         self,
@@ -73,13 +92,11 @@ class TableStore:
         validate: Callable[[DataFrame], None] | None = None,
         run_ts: str | None = None,
     ) -> int:
-        """Validate, then write a new version, which becomes current once committed; returns the rows written.
+        """Write a new version, check it and make it current; returns the rows written.
 
-        ``validate`` runs on the data before anything is written and should
-        raise to stop the write.  The previous version is left untouched.
+        ``validate`` gets the rows as written, so that they are computed once,
+        and should raise to keep the previous version current.
         """
-        if validate is not None:
-            validate(df)
         stamp = run_ts or _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
         version = f"v={stamp}-{uuid.uuid4().hex[:8]}"
         path = f"{self.table_dir(name)}/{version}"
@@ -87,4 +104,11 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        return self.spark.read.parquet(path).count()
+        written = self.spark.read.schema(df.schema).parquet(path)
+        if validate is not None:
+            validate(written)
+        rows = written.count()
+        marker = self._fs(path).create(self._Path(f"{path}/{CURRENT}"))
+        marker.write("\n".join(df.columns).encode())
+        marker.close()
+        return rows

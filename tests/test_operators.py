@@ -31,7 +31,7 @@ def test_drop_last_rows_is_per_document(spark):
 def test_serial_ids_are_gap_free_and_unique(spark):
     rows = [(f"p{k % 11}", k) for k in range(300)]
     df = spark.createDataFrame(rows, "page string, pos int").repartition(5)
-    ids = [r["id"] for r in serial_ids(df, "id", ["page"], [F.col("pos")], buckets=4).collect()]
+    ids = [r["id"] for r in serial_ids(df, "id").collect()]
     assert sorted(ids) == list(range(1, 301))
 
 
