@@ -84,9 +84,13 @@ def rows_with_days(grid: DataFrame, years: DataFrame | None) -> DataFrame:
     per_doc = days.groupBy("doc_id", "academic_year_id").agg(
         F.collect_list(F.struct("pos", "date")).alias("days")
     )
-    # A sheet is small as stored but has hundreds of cells in a row, so its rows are dealt out to all tasks first.
+    # Very many rows share a file, and a sheet is small as stored but has hundreds of cells in a row.  So a file's
+    # rows are dealt out over all tasks before they are unpivoted, and its short list of days goes to each of them.
     tasks = int(grid.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return student_rows(grid).repartition(tasks, "doc_id", "row_no").join(per_doc, "doc_id")
+    rows = student_rows(grid).withColumn("__slot", F.pmod(F.hash("row_no"), F.lit(tasks)))
+    per_slot = per_doc.withColumn("__slot", F.explode(F.sequence(F.lit(0), F.lit(tasks - 1))))
+    key = ["doc_id", "__slot"]
+    return rows.repartition(tasks, *key).join(per_slot.hint("shuffle_hash"), key).drop("__slot")
 
 
 def explode_days(rows: DataFrame) -> DataFrame:
