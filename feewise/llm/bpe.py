@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from feewise.llm.text_arrays import LETTER, NUMBER, SIGN, SPACE, code_points, joined, kinds, runs
 
 ENCODED = "token_ids binary, token_ends binary"
-CACHED_PIECES = 800_000
+CACHED_PIECES = 300_000
 SHORT_PIECE = 100
 
 # Symbols: what a code point is, given the one or two after it.

@@ -13,7 +13,7 @@ from functools import lru_cache
 
 import numpy as np
 
-RUN_CHARS = 1 << 20
+RUN_CHARS = 1 << 18
 
 # Kinds of code points.
 LETTER, NUMBER, SIGN, SPACE = range(4)
