@@ -169,8 +169,9 @@ def consensus_paths(pages: DataFrame) -> DataFrame:
             yield pd.Series([vote(t) for t in texts], dtype=object)
 
     counted = pages.select(host("url").alias("host"), votes("html").alias("path")).groupBy("host", "path").count()
-    ranked = counted.filter("path is not null").groupBy("host")
-    return ranked.agg(F.max(F.struct("count", "path")).alias("best")).select("host", "best.path")
+    # Not a filter, which Spark would move before the count and so read every page twice.
+    best = F.max(F.when(F.col("path").isNotNull(), F.struct("count", "path")))
+    return counted.groupBy("host").agg(best.alias("best")).select("host", "best.path")
 
 
 def main_text(pages: DataFrame) -> DataFrame:
