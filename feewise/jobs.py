@@ -420,7 +420,7 @@ def receipts_incremental_merge(spark: SparkSession, base: str) -> DataFrame:
 
 def term_report_by_class(spark: SparkSession, base: str) -> DataFrame:
     """Term-wise workbook report, also written as one output folder per class section."""
-    from feewise.plans.workbook import printed_copy, term_report, write_by_class
+    from feewise.plans.workbook import printed_copy, term_report
     from feewise.sources.store import TableStore
 
     i = _in(spark, base)

@@ -109,8 +109,3 @@ def printed_copy(report: DataFrame) -> DataFrame:
             c = F.when(c != 0, c.cast("string")).otherwise(F.lit(""))
         cols.append(c.alias(f.name))
     return report.select(*cols)
-
-
-def write_by_class(report: DataFrame, path: str) -> None:
-    """One output folder per class section (``class=<label>``), each folder's rows in one file."""
-    report.repartition("class").write.mode("errorifexists").partitionBy("class").parquet(path)

@@ -1,4 +1,4 @@
-"""Writers for outside consumers: CSV copies and relational databases."""
+"""Writer for relational databases."""
 
 from __future__ import annotations
 
@@ -7,14 +7,6 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 
-def write_csv(df: DataFrame, path: str, sep: str = ",", header: bool = True, by: str | None = None) -> None:
-    """CSV copy of a table, optionally one folder per value of ``by``."""
-    w = df.write.mode("errorifexists").option("header", header).option("sep", sep)
-    if by:
-        w = w.partitionBy(by)
-    w.csv(path)
-
-
 def publish_jdbc(
     tables: Mapping[str, DataFrame],
     url: str,
@@ -32,7 +24,7 @@ def publish_jdbc(
     props = dict(properties or {})
     written = {}
     for name, df in tables.items():
-        out = df.coalesce(partitions)
+        out = df.repartition(partitions)
         (
             out.write.format("jdbc")
             .option("url", url)
