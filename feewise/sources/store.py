@@ -61,8 +61,7 @@ class TableStore:
 
     def current_version(self, name: str) -> str | None:
         """The newest version folder that was written and checked, or None."""
-        done = self.versions(name)
-        return done[-1] if done else None
+        return next((v for v in reversed(self._folders(name)) if self._is_done(name, v)), None)
 
     def exists(self, name: str) -> bool:
         return self.current_version(name) is not None
@@ -77,12 +76,18 @@ class TableStore:
 
     def versions(self, name: str) -> list[str]:
         """All written and checked versions of a table, oldest first (the snapshots)."""
+        return [v for v in self._folders(name) if self._is_done(name, v)]
+
+    def _is_done(self, name: str, version: str) -> bool:
+        return self._exists(f"{self.table_dir(name)}/{version}/{CURRENT}")
+
+    def _folders(self, name: str) -> list[str]:
         d = self._Path(self.table_dir(name))
         fs = self._fs(self.table_dir(name))
         if not fs.exists(d):
             return []
         names = [str(s.getPath().getName()) for s in fs.listStatus(d) if s.isDirectory()]
-        return sorted(n for n in names if n.startswith("v=") and self._exists(f"{self.table_dir(name)}/{n}/{CURRENT}"))
+        return sorted(n for n in names if n.startswith("v="))
 
     def replace(
         self,
