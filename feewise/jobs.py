@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from feewise.plans import attendance as att
-from feewise.plans import checks, gateway, ledger, portal, refresh, reports, roster
+from feewise.plans import checks, dashboard, gateway, ledger, portal, refresh, reports, roster, trails
 from feewise.sources.html import html_grid_rows as _html_grid_rows
 from feewise.sources.tables import Inputs
 
@@ -290,7 +290,7 @@ def student_payment_history(spark: SparkSession, base: str) -> DataFrame:
 def concession_breakdown(spark: SparkSession, base: str) -> DataFrame:
     i = _in(spark, base)
     return reports.concession_breakdown(
-        portal.concession_lines(i.portal_pages), roster.roster_class_labels(i.roster_rows), i.class_sections
+        portal.concession_rows(i.portal_pages), roster.roster_class_labels(i.roster_rows), i.class_sections
     )
 
 
@@ -394,6 +394,59 @@ def withdrawn_student_cascade(spark: SparkSession, base: str) -> DataFrame:
     return reports.withdrawn_student_cascade(status, ledger_rows(spark, base), receipts_table(spark, base))
 
 
+# ---------------------------------------------------------------------------
+# Money and marks followed across sources
+# ---------------------------------------------------------------------------
+
+
+def dashboard_slices(spark: SparkSession, base: str) -> DataFrame:
+    """The dashboard's figures for every setting of its filters."""
+    return dashboard.dashboard_slices(ledger_rows(spark, base), receipts_table(spark, base), attendance_fact(spark, base))
+
+
+def ledger_vs_receipts(spark: SparkSession, base: str) -> DataFrame:
+    """The year-end proof of the ledger against receipts and concession lines."""
+    concessions = portal.concession_rows(_in(spark, base).portal_pages)
+    return trails.ledger_vs_receipts(ledger_rows(spark, base), receipts_table(spark, base), concessions)
+
+
+def payment_trail(spark: SparkSession, base: str) -> DataFrame:
+    """Each online payment from the gateway to its receipt."""
+    payments = portal.portal_payments(_in(spark, base).portal_pages)
+    return trails.payment_trail(payments, gateway_table(spark, base), receipts_table(spark, base))
+
+
+def unattributed_payments(spark: SparkSession, base: str) -> DataFrame:
+    """Payments without a known admission number, with the students they may belong to."""
+    i = _in(spark, base)
+    return trails.unattributed_payments(i.gateway_export, i.roster_rows)
+
+
+def fee_reminders(spark: SparkSession, base: str) -> DataFrame:
+    """One fee reminder per phone number.
+
+    Children without a phone number are stored apart, as ``fee_reminders_without_phone``.
+    """
+    from feewise.sources.store import TableStore
+
+    store = TableStore.for_input(spark, base)
+    children = trails.children_with_fees_due(ledger_rows(spark, base), _in(spark, base).roster_rows)
+    store.replace("children_with_fees_due", children)
+    children = store.read("children_with_fees_due")
+    store.replace("fee_reminders_without_phone", children.filter("phone is null").drop("phone"))
+    return trails.fee_reminders(children)
+
+
+def attendance_corrections(spark: SparkSession, base: str) -> DataFrame:
+    """Attendance marks that changed between exports."""
+    return att.corrections(_in(spark, base).attendance_grid)
+
+
+def class_attendance_by_day(spark: SparkSession, base: str) -> DataFrame:
+    """Attendance of each class and day against its recent rate."""
+    return reports.class_attendance_by_day(attendance_fact(spark, base))
+
+
 # ---------------------------------------------------------------------------
 # Stored-table jobs, workbooks and models
 # ---------------------------------------------------------------------------

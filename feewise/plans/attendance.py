@@ -16,7 +16,7 @@ is the kept students of each year crossed with that year's school days
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feewise.functions.text import clean_text, clean_upper, is_all_letters, normalize_class_label, strip_ws
@@ -316,6 +316,25 @@ def last_file_wins(grid: DataFrame) -> DataFrame:
     return best.select("adm_no", "date", "mark")
 
 
+def corrections(grid: DataFrame) -> DataFrame:
+    """Marks that a file changed: one row per student, day and file whose mark differs from that of the file before.
+
+    Of a student's rows in one file the last one counts.  Files without the
+    day or the student are passed over; a blank mark is a mark of its own.
+    """
+    from feewise.operators.rows import first_per_key
+
+    rows = rows_with_days(grid, None).filter(kept_id())
+    # One row per student and file is left, so a student's rows are few and go to one task before the unpivot.
+    rows = first_per_key(rows, ["adm_no", "doc_id"], [F.col("row_no").desc()]).repartition("adm_no")
+    files = Window.partitionBy("adm_no", "date").orderBy("doc_id")
+    cells = explode_days(rows).withColumn("before", F.lag(F.struct("mark")).over(files))
+    changed = F.col("before").isNotNull() & ~F.col("mark").eqNullSafe(F.col("before.mark"))
+    return cells.filter(changed).select(
+        "adm_no", "date", "doc_id", F.col("before.mark").alias("old_mark"), F.col("mark").alias("new_mark")
+    )
+
+
 def first_attendance_date(grid: DataFrame, years: DataFrame) -> DataFrame:
     """Per (id, year) present in that year's files: the earliest date with any mark (null if none)."""
     cells = grid_cells(grid, years)

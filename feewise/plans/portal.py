@@ -264,8 +264,8 @@ def _header_pos(header: Column, name: str, default: int) -> Column:
     return F.when(header.isNotNull() & (p > 0), p - 1).otherwise(F.lit(default))
 
 
-def concession_lines(pages: DataFrame) -> DataFrame:
-    """The fee_concession_report table: kept concession lines with a gap-free id; repeats stay."""
+def concession_rows(pages: DataFrame) -> DataFrame:
+    """Kept concession lines with their place on the page; repeats stay."""
     b = _page_blocks(pages, "concessions")
     has_class = F.array_contains(F.split(F.coalesce(F.col("table_class"), F.lit("")), r"\s+"), "table_view")
     rows = b.filter((F.col("kind") == "row") & has_class)
@@ -287,7 +287,7 @@ def concession_lines(pages: DataFrame) -> DataFrame:
         fields["Discount Given"].alias("discount_raw"),
     )
     date = parse_date("date_raw", ("dd-MM-yyyy", "dd/MM/yyyy", "yyyy-MM-dd"))
-    kept = bound.filter(
+    return bound.filter(
         clean_text("student_number").isNotNull() & clean_text("student_name").isNotNull() & date.isNotNull()
     ).select(
         "page_id",
@@ -298,7 +298,11 @@ def concession_lines(pages: DataFrame) -> DataFrame:
         parse_amount("discount_raw").alias("discount_given"),
         F.col("academic_year_id").cast("int").alias("academic_year_id"),
     )
-    with_ids = serial_ids(kept, "id")
+
+
+def concession_lines(pages: DataFrame) -> DataFrame:
+    """The fee_concession_report table: the concession lines with a gap-free id."""
+    with_ids = serial_ids(concession_rows(pages), "id")
     return with_ids.select("id", "date", "student_number", "discount_given", "academic_year_id")
 
 

@@ -93,6 +93,26 @@ def class_attendance_ranking(trend: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
+def class_attendance_by_day(att: DataFrame, n: int = 5) -> DataFrame:
+    """Attendance rate of each class and school day beside the class's rate over its ``n`` school days before.
+
+    Days without a present or absent student, such as holidays, are left out.
+    """
+    days = att.groupBy("date", "classno", "academic_year_id").agg(*_present_absent())
+    days = days.filter((F.col("present") + F.col("absent")) > 0)
+    before = Window.partitionBy("classno", "academic_year_id").orderBy("date").rowsBetween(-n, -1)
+    present, absent = F.sum("present").over(before), F.sum("absent").over(before)
+    return days.select(
+        "date",
+        "classno",
+        "academic_year_id",
+        "present",
+        "absent",
+        (F.col("present") / (F.col("present") + F.col("absent"))).alias("rate"),
+        (present / (present + absent)).alias("recent_rate"),
+    )
+
+
 def students_by_payment_status(ledger: DataFrame, classno: int | None = None, payment_status: str | None = None) -> DataFrame:
     """Students and their share per year and payment status; a year's shares add to 1."""
     led = ledger
