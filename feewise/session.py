@@ -4,7 +4,6 @@ shared checkpoint/storage folder that jobs write to.
 
 from __future__ import annotations
 
-import gc
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -81,14 +80,3 @@ def storage_root(spark: SparkSession) -> str:
     base = checkpoint_dir(spark)
     parent = base.rsplit("/", 1)[0] if "/" in base.rstrip("/") else base
     return parent.rstrip("/") + "/feewise-tables"
-
-
-def release_shuffles(spark: SparkSession) -> None:
-    """Let executors delete the shuffle files that no DataFrame can need any more.
-
-    Spark deletes them once the plans that made them are garbage in the
-    driver's memory, which otherwise may be half an hour later.  Worth a call
-    after a checkpoint, before a step that fills the disks anew.
-    """
-    gc.collect()
-    spark.sparkContext._jvm.System.gc()
