@@ -23,6 +23,10 @@ WINDOW = 3
 LEAST_CHARS = 150
 TELLING_CHARS = 20
 
+# A line is kept as one number: its hash, and in the lowest bits its length (or the greatest that fits).
+LENGTH_BITS = 12
+LONGEST = 2**LENGTH_BITS - 1
+
 # Possessive, so that a text without punctuation is read once.
 LINE = r"[^\n.,;:!?]*+[\n.,;:!?]++\s*+|[^\n.,;:!?]++"
 RUNS = "array<struct<first: int, until: int>>"
@@ -33,11 +37,15 @@ def lines(text: Column | str) -> Column:
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(LINE), F.lit(0))
 
 
-def _line_hash(line: Column) -> Column:
-    """A hash without the white space at the end; that of a short line is positive and so never precedes a long one's."""
-    code = F.xxhash64(F.btrim(line, F.lit(" \t\r\n")))
-    long = F.length(line) >= TELLING_CHARS
-    return F.when(long, code.bitwiseOR(F.lit(-(2**63)))).otherwise(code.bitwiseAND(F.lit(2**63 - 1)))
+def _line_code(line: Column) -> Column:
+    """Hash and length of a line, white space at its end not hashed; a short line's is positive and so never precedes a long one's."""
+    code = F.xxhash64(F.btrim(line, F.lit(" \t\r\n"))).bitwiseAND(F.lit(2**63 - 1 - LONGEST))
+    code = code.bitwiseOR(F.least(F.length(line), F.lit(LONGEST)).cast("bigint"))
+    return F.when(F.length(line) >= TELLING_CHARS, code.bitwiseOR(F.lit(-(2**63)))).otherwise(code)
+
+
+def _hash(code: Column) -> Column:
+    return F.shiftright(code, LENGTH_BITS)
 
 
 def _fingerprints(window: int) -> Column:
@@ -54,11 +62,14 @@ def _fingerprints(window: int) -> Column:
 def _equal_runs(least_chars: int) -> Column:
     """The runs of equal lines, ``least_chars`` long or more, of a text and a first place ``shift`` lines before it."""
     low = F.greatest("shift", F.lit(0))
-    size = F.greatest(F.least(F.size("hashes"), F.size("first_hashes") + F.col("shift")) - low, F.lit(0))
-    own, other = F.slice("hashes", low + 1, size), F.slice("first_hashes", low - F.col("shift") + 1, size)
+    size = F.greatest(F.least(F.size("codes"), F.size("first_codes") + F.col("shift")) - low, F.lit(0))
+    own, other = F.slice("codes", low + 1, size), F.slice("first_codes", low - F.col("shift") + 1, size)
+
+    def equal_length(a: Column, b: Column) -> Column:
+        return F.when(_hash(a) == _hash(b), a.bitwiseAND(F.lit(LONGEST)).cast("int")).otherwise(-1)
+
     # The length of each equal line, -1 for a line that differs, and -1 once more to end the last run.
-    length = F.zip_with(own, other, lambda a, b: a == b)
-    length = F.zip_with(length, F.slice("lengths", low + 1, size), lambda same, n: F.when(same, n).otherwise(-1))
+    length = F.zip_with(own, other, equal_length)
     length = F.concat(length, F.array(F.lit(-1)))
     start = F.struct(low.alias("at"), low.alias("first"), F.lit(0).alias("chars"), F.array().cast(RUNS).alias("runs"))
 
@@ -79,31 +90,31 @@ def repeated_runs(docs: DataFrame, least_chars: int = LEAST_CHARS, window: int =
     """``doc_id`` and ``cuts``: the runs of lines ``[first, until)`` that stand earlier in the corpus.
 
     Earlier means in a document with a smaller id, or further up in the same
-    one.  Documents without such runs have no row.
+    one.  Documents without such runs have no row.  ``least_chars`` can be
+    ``LONGEST`` at most.
     """
+    if least_chars > LONGEST:
+        raise ValueError(f"least_chars can be {LONGEST} at most")
     checkpoint_dir(docs.sparkSession)
-    cut = docs.select("doc_id", lines("text").alias("lines"))
-    hashed = cut.select(
-        "doc_id",
-        F.transform("lines", _line_hash).alias("hashes"),
-        F.transform("lines", F.length).alias("lengths"),
-    )
-    hashed = hashed.filter("doc_id is not null and size(hashes) > 0").checkpoint()
+    coded = docs.select("doc_id", F.transform(lines("text"), _line_code).alias("codes"))
+    coded = coded.filter("doc_id is not null and size(codes) > 0").checkpoint()
 
+    hashed = coded.select("doc_id", F.transform("codes", _hash).alias("hashes"))
     marks = hashed.select("doc_id", "hashes", F.explode(_fingerprints(window)).alias("at"))
     marks = marks.select(F.get("hashes", F.col("at")).alias("mark"), F.struct("doc_id", "at").alias("place"))
     firsts = marks.groupBy("mark").agg(F.min("place").alias("origin"), F.count(F.lit(1)).alias("n")).filter("n > 1")
     later = marks.join(firsts, "mark").filter("place > origin")
     pairs = later.select(
-        F.col("place.doc_id").alias("doc_id"),
+        F.col("place.doc_id").alias("later_id"),
         F.col("origin.doc_id").alias("first_id"),
         (F.col("place.at") - F.col("origin.at")).alias("shift"),
     ).distinct()
 
-    first = hashed.select(F.col("doc_id").alias("first_id"), F.col("hashes").alias("first_hashes"))
-    runs = pairs.join(first, "first_id").join(hashed, "doc_id").select("doc_id", _equal_runs(least_chars).alias("runs"))
+    # Both joins take the codes as they are, so Spark shuffles them once for the two.
+    runs = pairs.join(coded.alias("first"), F.col("first_id") == F.col("first.doc_id"))
+    runs = runs.select("later_id", "shift", F.col("first.codes").alias("first_codes"))
+    runs = runs.join(coded, F.col("later_id") == F.col("doc_id")).select("doc_id", _equal_runs(least_chars).alias("runs"))
     cuts = runs.filter("size(runs) > 0").groupBy("doc_id").agg(F.flatten(F.collect_set("runs")).alias("cuts"))
-    # From here on nothing needs the fingerprints any more; Spark can free their shuffle files.
     return cuts.checkpoint()
 
 
