@@ -21,6 +21,8 @@ from feewise.llm.near_duplicates import near_duplicates
 from feewise.session import storage_root
 from feewise.sources.tables import read_table
 
+NEAR_PERCENT = 80  # of two documents' runs of five words; from here on, training keeps only one of them
+
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents that the quality ranking, learned from ``labels``, rejects."""
@@ -36,7 +38,7 @@ def drop_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near-duplicates."""
-    return docs.join(near_duplicates(docs).filter("not kept").select("doc_id"), "doc_id", "left_anti")
+    return docs.join(near_duplicates(docs, NEAR_PERCENT).filter("not kept").select("doc_id"), "doc_id", "left_anti")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

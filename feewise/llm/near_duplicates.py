@@ -5,7 +5,8 @@ hash table when all min-hashes that form the table's key agree.  Computing
 separate min-hashes for every table would cost much, so two small collections
 of half-keys are computed, and each pair of a half-key from the one and a
 half-key from the other is the key of a table: 2 x 7 half-keys serve 49
-tables.  Documents that meet are only candidates; every link is confirmed on
+tables.  A lower limit takes more half-keys, so that links at the limit are
+found as surely.  Documents that meet are only candidates; every link is confirmed on
 the full sets.
 
 Large groups stay cheap without losing links.  Equal sets count as one
@@ -18,6 +19,7 @@ links that connect what belongs together.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -31,7 +33,8 @@ from feewise.session import checkpoint_dir
 
 WORDS = 5
 PERCENT = 85
-HALVES, ROWS = 7, 3  # half-keys in each collection, min-hashes in each half-key
+ROWS = 3  # min-hashes in each half-key
+MISSED = 0.0013  # share of links at the limit that may agree in no half-key of a collection
 SMALL_BUCKET = 24
 BLOCK = 256
 
@@ -70,15 +73,20 @@ def shingle_sets(texts: Sequence[str | None]) -> Iterator[tuple[np.ndarray, np.n
         yield np.bincount(owner[new], minlength=len(run)), hashes[new]
 
 
-def sketches(texts: Sequence[str | None]) -> pd.DataFrame:
-    """Size and fingerprint of each text's set, and its half-keys (null for an empty set)."""
+def half_keys(percent: int) -> int:
+    """The half-keys that each collection needs for links from ``percent`` hundredths."""
+    return 1 if percent >= 100 else math.ceil(math.log(MISSED) / math.log(1 - (percent / 100) ** ROWS))
+
+
+def sketches(texts: Sequence[str | None], count: int) -> pd.DataFrame:
+    """Size and fingerprint of each text's set, and its two collections of ``count`` half-keys (null for an empty set)."""
     parts = [pd.DataFrame({"size": [], "set_a": [], "set_b": [], "halves": []}).astype({"halves": object})]
-    odd = mix(np.arange(100, 100 + 2 * HALVES * ROWS, dtype=np.uint64)) | np.uint64(1)
+    odd = mix(np.arange(100, 100 + 2 * count * ROWS, dtype=np.uint64)) | np.uint64(1)
     for sizes, hashes in shingle_sets(texts):
         some = np.flatnonzero(sizes)
         at = (np.cumsum(sizes) - sizes)[some]
         table = {"size": sizes, "set_a": np.zeros(len(sizes), np.uint64), "set_b": np.zeros(len(sizes), np.uint64)}
-        halves = np.zeros((len(some), 2 * HALVES), np.uint64)
+        halves = np.zeros((len(some), 2 * count), np.uint64)
         if len(some):
             table["set_a"][some] = np.add.reduceat(hashes, at)
             table["set_b"][some] = np.add.reduceat(mix(hashes + np.uint64(1)), at)
@@ -92,11 +100,6 @@ def sketches(texts: Sequence[str | None]) -> pd.DataFrame:
     return pd.concat(parts[1:] or parts, ignore_index=True)
 
 
-def _sketch(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-    for texts in batches:
-        yield sketches(texts)
-
-
 def _members(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
     for texts in batches:
         sets = [s for sizes, h in shingle_sets(texts) for s in np.split(h.view(np.int64), np.cumsum(sizes)[:-1])]
@@ -148,12 +151,18 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     Documents are linked when the intersection of their sets is at least
     ``percent`` hundredths of the union; ``component_id`` is the smallest
     document that links lead to, and only that one is ``kept``.  Null, empty
-    and blank texts have an empty set and no links.  The sketch misses about
-    one link in 400 at exactly 85 hundredths, and fewer above.
+    and blank texts have an empty set and no links.  The sketch misses at most
+    about one link in 400 at exactly ``percent`` hundredths, and fewer above.
     """
     spark = docs.sparkSession
     checkpoint_dir(spark)
-    sketch = F.pandas_udf(_sketch, "size bigint, set_a bigint, set_b bigint, halves array<bigint>")
+    count = half_keys(percent)
+
+    def sketched(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for texts in batches:
+            yield sketches(texts, count)
+
+    sketch = F.pandas_udf(sketched, "size bigint, set_a bigint, set_b bigint, halves array<bigint>")
     member_hashes = F.pandas_udf(_members, "array<bigint>")
     drawn = docs.select("doc_id", sketch("text").alias("s")).select("doc_id", "s.*").checkpoint()
 
@@ -163,8 +172,8 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
 
     cells = F.flatten(
         F.transform(
-            F.slice("halves", 1, HALVES),
-            lambda x, i: F.transform(F.slice("halves", HALVES + 1, HALVES), lambda y, j: F.xxhash64(i, j, x, y)),
+            F.slice("halves", 1, count),
+            lambda x, i: F.transform(F.slice("halves", count + 1, count), lambda y, j: F.xxhash64(i, j, x, y)),
         )
     )
     one = F.struct(F.col("first").alias("doc"), "size")

@@ -1,7 +1,8 @@
 import re
 
+from corpus_pipeline import drop_near_duplicates
 from feewise.llm.line_dedup import drop_repeated_passages, lines, repeated_runs
-from feewise.llm.near_duplicates import near_duplicates
+from feewise.llm.near_duplicates import half_keys, near_duplicates
 
 
 def shingles(text):
@@ -41,6 +42,17 @@ def test_groups_equal_a_comparison_of_all_pairs(spark, documents, prose):
     assert near_duplicates(documents([])).count() == 0
 
 
+def test_a_corpus_keeps_one_of_documents_that_agree_by_80_hundredths(spark, documents, prose):
+    base = prose(1, 200)
+    near = edited(base, [30, 90, 150, 180])
+    common = len(shingles(base) & shingles(near))
+    assert 0.80 <= common / (2 * len(shingles(base)) - common) < 0.85
+    kept = drop_near_duplicates(spark, documents([base, near, prose(2)]), "").collect()
+    assert sorted(r["doc_id"] for r in kept) == [0, 2]
+    for percent in (80, 85):
+        assert 1 - (1 - (1 - (percent / 100) ** 3) ** half_keys(percent)) ** 2 < 1 / 380
+
+
 def test_later_passages_go_and_the_first_stays(spark, documents, prose):
     passage = prose(100, 60)
     texts = [
