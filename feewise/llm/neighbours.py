@@ -4,7 +4,8 @@ A vector's hash is a long string of bits, one for the side of each of many
 random planes that it lies on, and a tree is the sorted array of such
 strings.  A query descends in every tree to the strings that share its
 longest prefix.  Then it ascends in all trees at once, a bit at a time, which
-takes in more and more strings, until it has seen enough.  The distances to
+takes in more and more strings, until it has seen enough, and in some tree
+enough different rows for a full answer.  The distances to
 these candidates are exact.
 
 The rows are dealt out in blocks of bounded size with a forest each, and the
@@ -42,19 +43,21 @@ class PrefixForest:
         sides = np.einsum("nd,tdb->tnb", rows - self.centre, self.planes, optimize=True) > 0
         return np.packbits(sides, axis=2).view(">u8")[:, :, 0].astype(np.uint64)
 
-    def candidates(self, queries: np.ndarray, enough: float) -> list[np.ndarray]:
-        """The rows to look at for each query."""
+    def candidates(self, queries: np.ndarray, enough: float, different: int) -> list[np.ndarray]:
+        """The rows to look at for each query: at least ``different`` ones, or all."""
         keys = self._keys(queries)
         low = np.zeros(keys.shape, np.int64)
         high = low.copy()
         left = np.arange(len(queries))
+        different = min(different, len(self.rows))
         for dropped in range(BITS + 1):
             rest = np.uint64((1 << dropped) - 1)
             for tree, strings in enumerate(self.keys):
                 own = keys[tree, left]
                 low[tree, left] = np.searchsorted(strings, own & ~rest, "left")
                 high[tree, left] = np.searchsorted(strings, own | rest, "right")
-            left = left[(high - low)[:, left].sum(0) < enough]
+            seen = (high - low)[:, left]
+            left = left[(seen.sum(0) < enough) | (seen.max(0) < different)]
             if not len(left):
                 break
         return [
@@ -69,7 +72,8 @@ def search_block(rows: pd.DataFrame, queries: pd.DataFrame, k: int, trees: int,
     if len(rows) and len(queries):
         ids, matrix = rows["vec_id"].to_numpy(), np.stack(rows["vector"]).astype(float)
         asked = np.stack(queries["vector"]).astype(float)
-        looks = PrefixForest(matrix, trees).candidates(asked, seen * len(matrix))
+        own = int(np.unique(ids, return_counts=True)[1].max())  # rows that may be the query itself
+        looks = PrefixForest(matrix, trees).candidates(asked, seen * len(matrix), k + own)
         for query, vector, at in zip(queries["vec_id"].to_numpy(), asked, looks, strict=True):
             at = at[ids[at] != query]
             score = np.sqrt(((matrix[at] - vector) ** 2).sum(1))

@@ -48,3 +48,12 @@ def test_neighbours_are_exact_in_score_and_nearly_complete(spark):
     assert hits >= 0.9 * 10 * got["query_id"].nunique()
     assert got[got["query_id"] == 5].sort_values("rank")["vec_id"].tolist() == list(range(10, 20))
     assert nearest_neighbours(vectors.limit(0), vectors).count() == 0
+
+
+def test_few_vectors_are_all_found(spark):
+    rng = np.random.default_rng(2)
+    for size in (2, 8, 11, 15, 40):
+        rows = [(i, v.tolist()) for i, v in enumerate(rng.standard_normal((size, 24)))]
+        vectors = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")
+        counts = nearest_neighbours(vectors, vectors).groupBy("query_id").count().collect()
+        assert [r["count"] for r in counts] == [min(10, size - 1)] * size
