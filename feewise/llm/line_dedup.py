@@ -1,19 +1,22 @@
 """Removal of passages that repeat, by winnowing over line hashes.
 
 Pasted passages rarely keep their line breaks, so a line here ends at a line
-break or at punctuation.  Every line is hashed, and in each window of a few
-lines the smallest hash is a fingerprint.  Two places that share a run of
-lines as long as a window therefore share a fingerprint, however the lines
-around them differ.  Each fingerprint leads to the first place in the corpus
-that has it; from there the match is extended both ways, line by line, and
-runs that are long enough are deleted from the later place.
+break or at punctuation.  A unit is a line.  In each window
+of a few units, the one with the smallest hash is a fingerprint.  Two places that share a long enough run
+of lines therefore share a fingerprint, however the lines around them differ.
+
+Each fingerprint leads to the first place in the corpus that has it.  From
+there the match is extended both ways, line by line and then into the lines
+that differ, and runs that are long enough are deleted from the later place.
 
 Only built-in expressions are used.  A text costs a few numbers per line until
-the end, and a fingerprint shared by very many documents costs one row each.
+the end, and a fingerprint shared by very many documents costs a few rows each.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,7 +32,13 @@ LONGEST = 2**LENGTH_BITS - 1
 
 # Possessive, so that a text without punctuation is read once.
 LINE = r"[^\n.,;:!?]*+[\n.,;:!?]++\s*+|[^\n.,;:!?]++"
-RUNS = "array<struct<first: int, until: int>>"
+RUNS = "array<struct<first: int, until: int, chars: int>>"
+
+# A character of a word, in scripts that put spaces between words.
+IN_WORD = (
+    r"[\p{L}\p{M}\p{N}&&[^\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]]"
+)
+TO_LAST_WORD = r"(?s)^.*[\p{L}\p{M}\p{N}]"
 
 
 def lines(text: Column | str) -> Column:
@@ -37,71 +46,118 @@ def lines(text: Column | str) -> Column:
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(LINE), F.lit(0))
 
 
+def _packed(value: Column, length: Column) -> Column:
+    """A hash and a length as one number; a short one is positive and so never precedes a long one."""
+    code = value.bitwiseAND(F.lit(2**63 - 1 - LONGEST)).bitwiseOR(F.least(length, F.lit(LONGEST)).cast("bigint"))
+    return F.when(length >= TELLING_CHARS, code.bitwiseOR(F.lit(-(2**63)))).otherwise(code)
+
+
 def _line_code(line: Column) -> Column:
-    """Hash and length of a line, white space at its end not hashed; a short line's is positive and so never precedes a long one's."""
-    code = F.xxhash64(F.btrim(line, F.lit(" \t\r\n"))).bitwiseAND(F.lit(2**63 - 1 - LONGEST))
-    code = code.bitwiseOR(F.least(F.length(line), F.lit(LONGEST)).cast("bigint"))
-    return F.when(F.length(line) >= TELLING_CHARS, code.bitwiseOR(F.lit(-(2**63)))).otherwise(code)
+    """Hash and length of a line, white space at its end not hashed."""
+    return _packed(F.xxhash64(F.btrim(line, F.lit(" \t\r\n"))), F.length(line))
 
 
 def _hash(code: Column) -> Column:
     return F.shiftright(code, LENGTH_BITS)
 
 
+def _length(code: Column) -> Column:
+    return code.bitwiseAND(F.lit(LONGEST)).cast("int")
+
+
+def _least_units(window: int) -> Column:
+    """For each line, the smallest unit of the window that begins there."""
+
+    def least(unit: Column, i: Column) -> Column:
+        found = [unit, F.lit(None).cast("bigint")]
+        for ahead in range(1, window):
+            other = F.get("units", i + ahead)
+            found.append(other)
+        return F.least(*found)
+
+    return F.transform("units", least)
+
+
 def _fingerprints(window: int) -> Column:
-    """The positions of the hashes that are the smallest of a window."""
+    """The positions of the units that are the smallest of a window."""
 
     def is_least(i: Column) -> Column:
-        windows = [F.slice("hashes", F.greatest(i - back, F.lit(0)) + 1, window) for back in range(window)]
-        least = F.greatest(*[F.array_min(w) for w in windows]) if window > 1 else F.array_min(windows[0])
-        return (F.get("hashes", i) < 0) & (F.get("hashes", i) == least)
+        unit, found = F.get("units", i), F.lit(False)
+        for back in range(window):
+            found = found | F.coalesce(unit == F.get("least", i - back), F.lit(False))
+        return (unit < 0) & found
 
-    return F.filter(F.sequence(F.lit(0), F.size("hashes") - 1), is_least)
+    return F.filter(F.sequence(F.lit(0), F.size("units") - 1), is_least)
 
 
 def _equal_runs(least_chars: int) -> Column:
-    """The runs of equal lines, ``least_chars`` long or more, of a text and a first place ``shift`` lines before it."""
+    """The runs of equal lines of a text and a first place ``shift`` lines before it.
+
+    Runs are left out if they cannot reach ``least_chars`` even with the whole of the lines beside them.
+    """
     low = F.greatest("shift", F.lit(0))
     size = F.greatest(F.least(F.size("codes"), F.size("first_codes") + F.col("shift")) - low, F.lit(0))
     own, other = F.slice("codes", low + 1, size), F.slice("first_codes", low - F.col("shift") + 1, size)
 
     def equal_length(a: Column, b: Column) -> Column:
-        return F.when(_hash(a) == _hash(b), a.bitwiseAND(F.lit(LONGEST)).cast("int")).otherwise(-1)
+        return F.when(_hash(a) == _hash(b), _length(a)).otherwise(-1 - F.least(_length(a), _length(b)))
 
-    # The length of each equal line, -1 for a line that differs, and -1 once more to end the last run.
-    length = F.zip_with(own, other, equal_length)
-    length = F.concat(length, F.array(F.lit(-1)))
-    start = F.struct(low.alias("at"), low.alias("first"), F.lit(0).alias("chars"), F.array().cast(RUNS).alias("runs"))
+    # The length of each equal line; for one that differs, -1 less what it can add; and -1 once more to end the last run.
+    length = F.concat(F.zip_with(own, other, equal_length), F.array(F.lit(-1)))
+    start = F.struct(
+        low.alias("at"), low.alias("first"), F.lit(0).alias("chars"), F.lit(0).alias("beside"), F.array().cast(RUNS).alias("runs")
+    )
 
     def step(done: Column, n: Column) -> Column:
-        run = F.array(F.struct(done["first"].alias("first"), done["at"].alias("until")))
-        ends = (n < 0) & (done["chars"] >= least_chars)
+        run = F.array(F.struct(done["first"].alias("first"), done["at"].alias("until"), done["chars"].alias("chars")))
+        ends = (n < 0) & (done["chars"] > 0) & (done["beside"] + done["chars"] - 1 - n >= least_chars)
         return F.struct(
             (done["at"] + 1).alias("at"),
             F.when(n < 0, done["at"] + 1).otherwise(done["first"]).alias("first"),
             F.when(n < 0, 0).otherwise(done["chars"] + n).alias("chars"),
+            F.when(n < 0, -1 - n).otherwise(done["beside"]).alias("beside"),
             F.when(ends, F.concat(done["runs"], run)).otherwise(done["runs"]).alias("runs"),
         )
 
     return F.aggregate(length, start, step, lambda done: done["runs"])
 
 
+def _common_chars(a: Column, b: Column) -> Column:
+    """The number of characters that two strings begin with alike, by halving steps."""
+    most = F.least(F.length(a), F.length(b))
+
+    def longer(n: Column, step: Column) -> Column:
+        more = n + step
+        return F.when((more <= most) & (F.left(a, more) == F.left(b, more)), more).otherwise(n)
+
+    return F.coalesce(F.aggregate(F.array(*[F.lit(2**k) for k in range(29, -1, -1)]), F.lit(0), longer), F.lit(0))
+
+
+def _whole_words(text: Column, n: Column, spaces: str) -> Column:
+    """How many of the first ``n`` characters make up whole words; ``spaces`` is the pattern of what goes with the last one."""
+    cut_short = F.substring(text, n + 1, F.lit(1)).rlike(IN_WORD)
+    words = F.when(cut_short, F.regexp_replace(F.left(text, n), F.lit(IN_WORD + r"++\z"), F.lit(""))).otherwise(F.left(text, n))
+    return F.when(n > 0, F.length(F.regexp_extract(words, TO_LAST_WORD + spaces, 0))).otherwise(0)
+
+
 def repeated_runs(docs: DataFrame, least_chars: int = LEAST_CHARS, window: int = WINDOW) -> DataFrame:
     """``doc_id`` and ``cuts``: the runs of lines ``[first, until)`` that stand earlier in the corpus.
 
     Earlier means in a document with a smaller id, or further up in the same
-    one.  Documents without such runs have no row.  ``least_chars`` can be
-    ``LONGEST`` at most.
+    one.  Each run has its length in ``chars`` and, in ``before`` and
+    ``after``, the lines beside the first place, with which it may go on; with
+    them it can have ``least_chars`` characters or more.  Documents without such
+    runs have no row.  ``least_chars`` can be ``LONGEST`` at most.
     """
-    if least_chars > LONGEST:
-        raise ValueError(f"least_chars can be {LONGEST} at most")
+    if not TELLING_CHARS <= least_chars <= LONGEST:
+        raise ValueError(f"least_chars can be from {TELLING_CHARS} to {LONGEST}")
     checkpoint_dir(docs.sparkSession)
     coded = docs.select("doc_id", F.transform(lines("text"), _line_code).alias("codes"))
     coded = coded.filter("doc_id is not null and size(codes) > 0").checkpoint()
 
-    hashed = coded.select("doc_id", F.transform("codes", _hash).alias("hashes"))
-    marks = hashed.select("doc_id", "hashes", F.explode(_fingerprints(window)).alias("at"))
-    marks = marks.select(F.get("hashes", F.col("at")).alias("mark"), F.struct("doc_id", "at").alias("place"))
+    marks = coded.withColumn("units", F.col("codes")).withColumn("least", _least_units(window))
+    marks = marks.select("doc_id", "units", F.explode(_fingerprints(window)).alias("at"))
+    marks = marks.select(F.struct("doc_id", "at").alias("place"), _hash(F.get("units", F.col("at"))).alias("mark"))
     firsts = marks.groupBy("mark").agg(F.min("place").alias("origin"), F.count(F.lit(1)).alias("n")).filter("n > 1")
     later = marks.join(firsts, "mark").filter("place > origin")
     pairs = later.select(
@@ -112,25 +168,79 @@ def repeated_runs(docs: DataFrame, least_chars: int = LEAST_CHARS, window: int =
 
     # Both joins take the codes as they are, so Spark shuffles them once for the two.
     runs = pairs.join(coded.alias("first"), F.col("first_id") == F.col("first.doc_id"))
-    runs = runs.select("later_id", "shift", F.col("first.codes").alias("first_codes"))
-    runs = runs.join(coded, F.col("later_id") == F.col("doc_id")).select("doc_id", _equal_runs(least_chars).alias("runs"))
-    cuts = runs.filter("size(runs) > 0").groupBy("doc_id").agg(F.flatten(F.collect_set("runs")).alias("cuts"))
-    return cuts.checkpoint()
+    runs = runs.select("later_id", "first_id", "shift", F.col("first.codes").alias("first_codes"))
+    runs = runs.join(coded, F.col("later_id") == F.col("doc_id"))
+    runs = runs.select("later_id", "first_id", "shift", F.explode(_equal_runs(least_chars)).alias("run")).checkpoint()
+
+    # Joined as in drop_repeated_passages, so that one shuffle of the texts can serve both.
+    texts = runs.join(docs.select("doc_id", "text"), F.col("first_id").eqNullSafe(F.col("doc_id")))
+    texts = texts.select("later_id", "shift", "run", lines("text").alias("lines"))
+    beside = [F.get("lines", i - F.col("shift")) for i in (F.col("run.first") - 1, F.col("run.until"))]
+    cut = F.struct("run.first", "run.until", "run.chars", beside[0].alias("before"), beside[1].alias("after"))
+    cuts = texts.select(F.col("later_id").alias("doc_id"), cut.alias("cut"))
+    return cuts.groupBy("doc_id").agg(F.collect_set("cut").alias("cuts"))
+
+
+def _with(value: Column, result: Callable[[Column], Column]) -> Column:
+    """The result for a value that is computed once, however often the result uses it."""
+    return F.get(F.transform(F.array(value), result), F.lit(0))
+
+
+def _extended(own: Column, least_chars: int) -> Column:
+    """The cuts that are long enough, with the characters to delete from the text's ``own`` lines before and after them."""
+
+    def counted(cut: Column) -> Column:
+        before, after = F.reverse(F.get(own, cut["first"] - 1)), F.get(own, cut["until"])
+        return F.struct(
+            cut["first"].alias("first"),
+            cut["until"].alias("until"),
+            cut["chars"].alias("chars"),
+            _common_chars(before, F.reverse(cut["before"])).alias("before"),
+            _common_chars(after, cut["after"]).alias("after"),
+        )
+
+    def in_words(cut: Column) -> Column:
+        before, after = F.reverse(F.get(own, cut["first"] - 1)), F.get(own, cut["until"])
+        return F.struct(
+            cut["first"].alias("first"),
+            cut["until"].alias("until"),
+            _whole_words(before, cut["before"], "").alias("before"),
+            _whole_words(after, cut["after"], r"\s*+").alias("after"),
+        )
+
+    long_enough = F.filter(F.transform("__cuts", counted), lambda c: c["before"] + c["chars"] + c["after"] >= least_chars)
+    return F.transform(long_enough, in_words)
+
+
+def _without(own: Column, cuts: Column) -> Column:
+    """The text made up of ``own`` lines, less the cuts."""
+
+    def rest(line: Column, i: Column) -> Column:
+        near = F.filter(cuts, lambda c: (i >= c["first"] - 1) & (i <= c["until"]))
+
+        def left(near: Column) -> Column:
+            inside = F.exists(near, lambda c: (i >= c["first"]) & (i < c["until"]))
+            start = F.coalesce(F.array_max(F.transform(near, lambda c: F.when(c["until"] == i, c["after"]))), F.lit(0))
+            end = F.coalesce(F.array_max(F.transform(near, lambda c: F.when(c["first"] == i + 1, c["before"]))), F.lit(0))
+            part = F.substring(line, start + 1, F.greatest(F.length(line) - start - end, F.lit(0)))
+            return F.when(F.size(near) == 0, line).when(inside, "").otherwise(part)
+
+        return _with(near, left)
+
+    return F.array_join(F.transform(own, rest), "")
 
 
 def drop_repeated_passages(docs: DataFrame, least_chars: int = LEAST_CHARS, window: int = WINDOW) -> DataFrame:
     """All documents, with their columns, ``text`` without the passages that stand earlier in the corpus.
 
-    A passage is a run of lines of ``least_chars`` characters or more; the
-    first place keeps it.  Texts without such passages stay as they are, null
-    ones included; a text that is a copy throughout becomes empty.
+    A passage has ``least_chars`` characters or more and holds at least one
+    whole line; where it begins or ends inside a line, its whole words there go
+    too.  The first place keeps it.  Texts without such passages stay as they
+    are, null ones included; a text that is a copy throughout becomes empty.
     """
-    cuts = repeated_runs(docs, least_chars, window).withColumnRenamed("doc_id", "__cut_id")
-
-    def stays(line: Column, i: Column) -> Column:
-        return ~F.exists("__cuts", lambda run: (i >= run["first"]) & (i < run["until"]))
+    cuts = repeated_runs(docs, least_chars, window).select(F.col("doc_id").alias("__cut_id"), F.col("cuts").alias("__cuts"))
 
-    rest = F.array_join(F.filter(lines("text"), stays), "")
+    rest = _with(lines("text"), lambda own: _with(_extended(own, least_chars), lambda found: _without(own, found)))
     text = F.when(F.col("__cuts").isNull(), F.col("text")).otherwise(rest)
-    joined = docs.join(cuts.withColumnRenamed("cuts", "__cuts"), docs["doc_id"] == F.col("__cut_id"), "left")
+    joined = docs.join(cuts, F.col("doc_id").eqNullSafe(F.col("__cut_id")), "left")
     return joined.withColumn("text", text).select(docs.columns)

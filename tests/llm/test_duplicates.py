@@ -69,6 +69,17 @@ def test_later_passages_go_and_the_first_stays(spark, documents, prose):
     assert repeated_runs(documents([])).count() == 0
 
 
+def without_repeats(documents, texts):
+    return [r["text"] for r in drop_repeated_passages(documents(texts)).orderBy("doc_id").collect()]
+
+
+def test_passages_that_begin_and_end_inside_a_line_go_whole(spark, documents, prose):
+    middle = "Here is a whole line of it, there is one more like that, and this is the last one."
+    passage = f"the end of some long sentence that was pasted. {middle} Then the passage goes on for a while and stops"
+    got = without_repeats(documents, [f"{prose(1)} Here {passage} inside it.", f"{prose(2)} There {passage} somewhere else. {prose(3)}"])
+    assert got[1] == f"{prose(2)} There somewhere else. {prose(3)}"
+
+
 def test_lines_make_up_the_text(spark, documents):
     texts = ["a, b.\n\nc", "no end", "...", "\n", "", " x ! y"]
     rows = documents(texts).select("text", lines("text").alias("lines")).collect()
