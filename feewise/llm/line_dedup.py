@@ -1,7 +1,8 @@
 """Removal of passages that repeat, by winnowing over line hashes.
 
 Pasted passages rarely keep their line breaks, so a line here ends at a line
-break or at punctuation.  A unit is a line.  In each window
+break or at punctuation.  A unit is a line, or a short line together with the
+lines after it until there is enough to tell it from others.  In each window
 of a few units, the one with the smallest hash is a fingerprint.  Two places that share a long enough run
 of lines therefore share a fingerprint, however the lines around them differ.
 
@@ -65,6 +66,19 @@ def _length(code: Column) -> Column:
     return code.bitwiseAND(F.lit(LONGEST)).cast("int")
 
 
+def _units() -> Column:
+    """For each line, the code of the unit that begins there; positive if the text ends before it is long enough."""
+
+    def joined(unit: Column, code: Column) -> Column:
+        both = _packed(F.xxhash64(_hash(unit), _hash(code)), _length(unit) + _length(code))
+        return F.when(unit < 0, unit).otherwise(both)
+
+    def unit(code: Column, i: Column) -> Column:
+        return F.when(code < 0, code).otherwise(F.aggregate(F.slice("codes", i + 2, TELLING_CHARS - 1), code, joined))
+
+    return F.transform("codes", unit)
+
+
 def _least_units(window: int) -> Column:
     """For each line, the smallest unit of the window that begins there."""
 
@@ -155,7 +169,7 @@ def repeated_runs(docs: DataFrame, least_chars: int = LEAST_CHARS, window: int =
     coded = docs.select("doc_id", F.transform(lines("text"), _line_code).alias("codes"))
     coded = coded.filter("doc_id is not null and size(codes) > 0").checkpoint()
 
-    marks = coded.withColumn("units", F.col("codes")).withColumn("least", _least_units(window))
+    marks = coded.withColumn("units", _units()).withColumn("least", _least_units(window))
     marks = marks.select("doc_id", "units", F.explode(_fingerprints(window)).alias("at"))
     marks = marks.select(F.struct("doc_id", "at").alias("place"), _hash(F.get("units", F.col("at"))).alias("mark"))
     firsts = marks.groupBy("mark").agg(F.min("place").alias("origin"), F.count(F.lit(1)).alias("n")).filter("n > 1")

@@ -73,6 +73,12 @@ def without_repeats(documents, texts):
     return [r["text"] for r in drop_repeated_passages(documents(texts)).orderBy("doc_id").collect()]
 
 
+def test_passages_of_short_lines_go(spark, documents, prose):
+    passage = " ".join(f"{word[:9]}!!" for word in prose(100, 60).split())
+    got = without_repeats(documents, [f"{prose(1)} {passage} {prose(2)}", f"{prose(3)} {passage} {prose(4)}"])
+    assert got[1] == f"{prose(3)} {prose(4)}"
+
+
 def test_passages_that_begin_and_end_inside_a_line_go_whole(spark, documents, prose):
     middle = "Here is a whole line of it, there is one more like that, and this is the last one."
     passage = f"the end of some long sentence that was pasted. {middle} Then the passage goes on for a while and stops"
