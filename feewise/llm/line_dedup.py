@@ -6,7 +6,9 @@ lines after it until there is enough to tell it from others.  In each window
 of a few units, the one with the smallest hash is a fingerprint.  Two places that share a long enough run
 of lines therefore share a fingerprint, however the lines around them differ.
 
-Each fingerprint leads to the first place in the corpus that has it.  From
+Each fingerprint leads to the first place in the corpus that has it, and to
+the first ones that have it with the same line before it or after it, since a
+common line often stands first where the rest of the passage does not.  From
 there the match is extended both ways, line by line and then into the lines
 that differ, and runs that are long enough are deleted from the later place.
 
@@ -104,6 +106,15 @@ def _fingerprints(window: int) -> Column:
     return F.filter(F.sequence(F.lit(0), F.size("units") - 1), is_least)
 
 
+def _keys() -> Column:
+    """A fingerprint alone, with the line before it, and with the line after it or, if its own is short, the next but one."""
+    unit = _hash(F.get("units", F.col("at")))
+    after = F.col("at") + F.when(F.get("codes", F.col("at")) < 0, 1).otherwise(2)
+    before, after = _hash(F.get("codes", F.col("at") - 1)), _hash(F.get("codes", after))
+    keys = [unit, F.when(before.isNotNull(), F.xxhash64(before, unit, F.lit(1))), F.when(after.isNotNull(), F.xxhash64(unit, after))]
+    return F.array_compact(F.array(*keys))
+
+
 def _equal_runs(least_chars: int) -> Column:
     """The runs of equal lines of a text and a first place ``shift`` lines before it.
 
@@ -170,8 +181,8 @@ def repeated_runs(docs: DataFrame, least_chars: int = LEAST_CHARS, window: int =
     coded = coded.filter("doc_id is not null and size(codes) > 0").checkpoint()
 
     marks = coded.withColumn("units", _units()).withColumn("least", _least_units(window))
-    marks = marks.select("doc_id", "units", F.explode(_fingerprints(window)).alias("at"))
-    marks = marks.select(F.struct("doc_id", "at").alias("place"), _hash(F.get("units", F.col("at"))).alias("mark"))
+    marks = marks.select("doc_id", "codes", "units", F.explode(_fingerprints(window)).alias("at"))
+    marks = marks.select(F.struct("doc_id", "at").alias("place"), F.explode(_keys()).alias("mark"))
     firsts = marks.groupBy("mark").agg(F.min("place").alias("origin"), F.count(F.lit(1)).alias("n")).filter("n > 1")
     later = marks.join(firsts, "mark").filter("place > origin")
     pairs = later.select(

@@ -79,6 +79,14 @@ def test_passages_of_short_lines_go(spark, documents, prose):
     assert got[1] == f"{prose(3)} {prose(4)}"
 
 
+def test_common_lines_that_stand_first_elsewhere_hide_no_passage(spark, documents, prose):
+    common = [f"This is the well known phrase number {i}." for i in range(8)]
+    passage = " ".join(common)
+    texts = [*[f"{prose(i)} {line} {prose(i + 20)}" for i, line in enumerate(common)], f"{prose(50)} {passage}", f"{prose(51)} {passage}"]
+    got = without_repeats(documents, texts)
+    assert got[:9] == texts[:9] and got[9].rstrip() == prose(51)
+
+
 def test_passages_that_begin_and_end_inside_a_line_go_whole(spark, documents, prose):
     middle = "Here is a whole line of it, there is one more like that, and this is the last one."
     passage = f"the end of some long sentence that was pasted. {middle} Then the passage goes on for a while and stops"
