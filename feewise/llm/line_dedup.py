@@ -3,7 +3,8 @@
 Pasted passages rarely keep their line breaks, so a line here ends at a line
 break or at punctuation.  A unit is a line, or a short line together with the
 lines after it until there is enough to tell it from others.  In each window
-of a few units, the one with the smallest hash is a fingerprint.  Two places that share a long enough run
+of a few units, no longer than the shortest passage to delete, the one with
+the smallest hash is a fingerprint.  Two places that share a long enough run
 of lines therefore share a fingerprint, however the lines around them differ.
 
 Each fingerprint leads to the first place in the corpus that has it, and to
@@ -81,14 +82,15 @@ def _units() -> Column:
     return F.transform("codes", unit)
 
 
-def _least_units(window: int) -> Column:
+def _least_units(window: int, least_chars: int) -> Column:
     """For each line, the smallest unit of the window that begins there."""
 
     def least(unit: Column, i: Column) -> Column:
-        found = [unit, F.lit(None).cast("bigint")]
+        found, before = [unit, F.lit(None).cast("bigint")], F.lit(0)
         for ahead in range(1, window):
+            before = before + _length(F.get("codes", i + (ahead - 1)))
             other = F.get("units", i + ahead)
-            found.append(other)
+            found.append(F.when(before + _length(other) <= least_chars, other))
         return F.least(*found)
 
     return F.transform("units", least)
@@ -180,7 +182,7 @@ def repeated_runs(docs: DataFrame, least_chars: int = LEAST_CHARS, window: int =
     coded = docs.select("doc_id", F.transform(lines("text"), _line_code).alias("codes"))
     coded = coded.filter("doc_id is not null and size(codes) > 0").checkpoint()
 
-    marks = coded.withColumn("units", _units()).withColumn("least", _least_units(window))
+    marks = coded.withColumn("units", _units()).withColumn("least", _least_units(window, least_chars))
     marks = marks.select("doc_id", "codes", "units", F.explode(_fingerprints(window)).alias("at"))
     marks = marks.select(F.struct("doc_id", "at").alias("place"), F.explode(_keys()).alias("mark"))
     firsts = marks.groupBy("mark").agg(F.min("place").alias("origin"), F.count(F.lit(1)).alias("n")).filter("n > 1")

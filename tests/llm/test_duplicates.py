@@ -87,6 +87,15 @@ def test_common_lines_that_stand_first_elsewhere_hide_no_passage(spark, document
     assert got[:9] == texts[:9] and got[9].rstrip() == prose(51)
 
 
+def test_passages_of_one_or_two_long_lines_go(spark, documents, prose):
+    for size in (1, 2):
+        passages = [" ".join(prose(200 + 9 * i + j, 16).replace(".", "")[: 160 // size] + "." for j in range(size)) for i in range(12)]
+        texts = [f"{prose(300 + i)} {p} {prose(400 + i)}" for i, p in enumerate(passages)]
+        texts += [f"{prose(500 + i)} {p} {prose(600 + i)}" for i, p in enumerate(passages)]
+        got = without_repeats(documents, texts)
+        assert got[:12] == texts[:12] and not any(word in text for p, text in zip(passages, got[12:], strict=True) for word in [p[:40], p[-40:]])
+
+
 def test_passages_that_begin_and_end_inside_a_line_go_whole(spark, documents, prose):
     middle = "Here is a whole line of it, there is one more like that, and this is the last one."
     passage = f"the end of some long sentence that was pasted. {middle} Then the passage goes on for a while and stops"
