@@ -103,6 +103,8 @@ def read_page(page: str) -> tuple[list[Block], list[str]]:
                     break  # a stray end tag of an inline element closes no container
             continue
         attributes = mark[3] or mark[6] or ""
+        if tag in ("svg", "math") and attributes.endswith("/"):
+            continue
         if tag in RAW:
             closing = re.compile(rf"</{tag}\b[^>]*>", re.IGNORECASE).search(page, at)
             at = closing.end() if closing else end

@@ -29,6 +29,10 @@ def test_a_host_agrees_on_its_container(spark):
     assert extract(odd, None) == "Much more text than in the post."
 
 
+def test_a_self_closing_drawing_hides_nothing():
+    assert extract('<p>One <svg class="i"/>two <math/>three.</p><svg><text>no</text></svg><p>Four.</p>', None) == "One two three.\nFour."
+
+
 def test_records_come_back_whole_and_payloads_are_kept_once(spark, tmp_path):
     html = {1: "same", 2: "same", 3: "other é", 4: None, 5: "", 6: "same"}
     pages = spark.createDataFrame([(i, f"http://c.org/{i}\nx", h) for i, h in html.items()], "page_id bigint, url string, html string")
