@@ -45,18 +45,44 @@ ASIDE_WORDS = frozenset(
     "share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
 WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Says what a layout has or lacks, not what the element is.
+TRAIT = re.compile(r"(?<![A-Za-z0-9])(?:has|no|with|without)[-_]\S+")
 DIGITS = re.compile(r"\d+")
 
 Block = tuple[tuple[int, ...], str]  # the containers around it, outermost first, and its text
 
 
-def _is_aside(tag: str, attributes: str, inside: set[str]) -> bool:
-    if tag in ASIDE_TAGS or (tag == "header" and not inside & {"article", "main"}):
-        return True
+def _is_aside(tag: str, inside: set[str]) -> bool:
+    return tag in ASIDE_TAGS or (tag == "header" and not inside & {"article", "main"})
+
+
+def _named_aside(tag: str, attributes: str) -> bool:
+    """Whether its names say that an element stands beside the text; a wrapper of the whole page may have such names too."""
     if tag in ("body", "html", "article", "main") or "=" not in attributes:
         return False
     names = " ".join(a or b or c for a, b, c in NAMED.findall(attributes))
-    return any(word.lower() in ASIDE_WORDS for word in WORD.findall(names))
+    return any(word.lower() in ASIDE_WORDS for word in WORD.findall(TRAIT.sub(" ", names)))
+
+
+def _wrappers(blocks: list[tuple[Block, tuple[int, ...]]], holding: dict[str, set[int]]) -> set[int]:
+    """The elements with names of asides that are really wrappers.
+
+    ``blocks`` have the named elements around them, and ``holding`` the named
+    elements around each kind of element that marks the main text (0 for one
+    without any).  A wrapper holds ``main``; or, if no article stands outside,
+    an article or the title and most of the text; or all the text there is.
+    """
+    size: dict[int, int] = {}
+    for (_, text), named in blocks:
+        for element in named or (0,):
+            size[element] = size.get(element, 0) + len(text)
+    total = sum(len(text) for (_, text), _ in blocks)
+    found = set(holding["main"])
+    if not found and 0 not in holding["article"]:
+        found = {e for e in holding["article"] | holding["h1"] if 2 * size.get(e, 0) > total}
+    if not found and not size.get(0):
+        found = {e for e, own in size.items() if own == total}
+    return found
 
 
 def _label(tag: str, attributes: str) -> str:
@@ -68,15 +94,18 @@ def _label(tag: str, attributes: str) -> str:
 
 def read_page(page: str) -> tuple[list[Block], list[str]]:
     """The blocks of text outside menus, adverts and the like, in order, and the path of each container."""
-    blocks: list[Block] = []
+    blocks: list[tuple[Block, tuple[int, ...]]] = []
     paths = ["body"]
-    open_: list[tuple[str, bool, tuple[int, ...]]] = [("", False, (0,))]  # tag, whether set aside, containers
+    # Tag, whether set aside, containers, and elements with names of asides.
+    open_: list[tuple[str, bool, tuple[int, ...], tuple[int, ...]]] = [("", False, (0,), ())]
+    holding: dict[str, set[int]] = {"main": set(), "article": set(), "h1": set()}
+    elements = 0
     words: list[str] = []
 
     def end_block() -> None:
         if words:
             if text := " ".join(html.unescape("".join(words)).split()):
-                blocks.append((open_[-1][2], text))
+                blocks.append(((open_[-1][2], text), open_[-1][3]))
             words.clear()
 
     at, end = 0, len(page)
@@ -118,14 +147,20 @@ def read_page(page: str) -> tuple[list[Block], list[str]]:
                     break
                 if open_[depth][0] in CONTAINERS | {"table", "ul", "ol", "dl"}:
                     break
-        _, aside, around = open_[-1]
-        aside = aside or _is_aside(tag, attributes, {name for name, *_ in open_} if tag == "header" else set())
+        _, aside, around, named = open_[-1]
+        aside = aside or _is_aside(tag, {name for name, *_ in open_} if tag == "header" else set())
+        if not aside and tag in holding and not (tag == "article" and _named_aside("", attributes)):
+            holding[tag].update(named or (0,))
+        if not aside and _named_aside(tag, attributes):
+            elements += 1
+            named = (*named, elements)
         if tag in CONTAINERS and tag != "body" and not aside:
             paths.append(f"{paths[around[-1]]}>{_label(tag, attributes)}")
             around = (*around, len(paths) - 1)
-        open_.append((tag, aside, around))
+        open_.append((tag, aside, around, named))
     end_block()
-    return blocks, paths
+    wrappers = _wrappers(blocks, holding) if elements else set()
+    return [block for block, named in blocks if wrappers.issuperset(named)], paths
 
 
 def best_container(blocks: list[Block], paths: list[str]) -> int:

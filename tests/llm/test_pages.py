@@ -29,6 +29,19 @@ def test_a_host_agrees_on_its_container(spark):
     assert extract(odd, None) == "Much more text than in the post."
 
 
+def test_wrappers_named_after_what_they_hold_keep_the_article():
+    text = "<h1>Title</h1><p>Some words of the article.</p>"
+    comments = f'<div class="comments"><p>{"Nice! " * 200}</p></div>'
+    for name in ("content has-sidebar", "no-sidebar", "page with-banner", "sidebar-layout"):
+        for inner in (text, f"<article>{text}</article>", f"<main>{text}</main>"):
+            page = f'<body><div class="{name}">{inner}{comments}<div class="sidebar">Links</div></div><div class="ad">Buy</div>'
+            assert extract(page, None) == "Title\nSome words of the article."
+    thread = '<div class="comments"><article class="comment">' + "Nice! " * 200 + "</article></div>"
+    assert extract(f'<body><div class="post">{text}</div>{thread}', None) == "Title\nSome words of the article."
+    related = '<div class="related"><article><h1>Other</h1><p>' + "Teaser. " * 50 + "</p></article></div>"
+    assert extract(f"<body><article>{text}</article>{related}", None) == "Title\nSome words of the article."
+
+
 def test_a_self_closing_drawing_hides_nothing():
     assert extract('<p>One <svg class="i"/>two <math/>three.</p><svg><text>no</text></svg><p>Four.</p>', None) == "One two three.\nFour."
 
