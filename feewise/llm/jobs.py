@@ -21,11 +21,13 @@ from feewise.llm.html_text import main_text
 from feewise.llm.line_dedup import drop_repeated_passages
 from feewise.llm.near_duplicates import near_duplicates
 from feewise.llm.neighbours import nearest_neighbours
+from feewise.llm.packing import pack_documents
 from feewise.llm.samples import held_out
 from feewise.session import storage_root
 from feewise.sources.tables import read_table
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
+ENGLISH_RANKS = "byte_bpe_50k.tiktoken"
 
 
 def token_codec(spark: SparkSession, tokenizer_dir: str | None = None) -> TokenCodec:
@@ -120,3 +122,10 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return docs.select("doc_id", held_out("doc_id").alias("held_out"), found).select(
         "doc_id", "held_out", F.col("found.language").alias("lang_pred"), "found.score"
     )
+
+
+def training_sequences(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The pieces in which every document goes into training sequences, each with a checksum of its token ids."""
+    ranks = read_ranks(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], ENGLISH_RANKS))
+    pieces = pack_documents(read_table(spark, folder, "documents"), ranks)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
