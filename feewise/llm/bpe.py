@@ -17,7 +17,9 @@ range of tokens can be placed without decoding what comes before.
 from __future__ import annotations
 
 import base64
+import hashlib
 import heapq
+import re
 from array import array
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
@@ -28,11 +30,14 @@ import pandas as pd
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from feewise.llm.text_arrays import LETTER, NUMBER, SIGN, SPACE, code_points, joined, kinds, runs
+from feewise.llm.text_arrays import LETTER, NUMBER, RUN_CHARS, SIGN, SPACE, bound_batches, code_points, joined, kinds, runs
 
 ENCODED = "token_ids binary, token_ends binary"
+CHECKSUMS = "n_tokens bigint, ids_sha256 string, decoded_sha256 string"
 CACHED_PIECES = 300_000
 SHORT_PIECE = 100
+DECODED_AT_ONCE = 1 << 16
+BETWEEN_WORDS = re.compile(r"(?<=[^\W_])[ \n]")
 
 # Symbols: what a code point is, given the one or two after it.
 SHORT, LONG, LAST_BLANK, LAST_SPACE, BREAK = range(4, 9)
@@ -121,8 +126,9 @@ class Pieces(dict):
         if len(self) > CACHED_PIECES:
             self.clear()
         data = piece.encode("utf-8", "replace")
-        merge = self.merge if len(data) <= SHORT_PIECE else self.merge_long
-        ids = self[piece] = array("I", merge(data)).tobytes()
+        if len(data) > SHORT_PIECE:  # not kept, so that the cache stays small
+            return array("I", self.merge_long(data)).tobytes()
+        ids = self[piece] = array("I", self.merge(data)).tobytes()
         return ids
 
     def merge(self, data: bytes) -> list[int]:
@@ -165,9 +171,26 @@ class Pieces(dict):
         return ids
 
 
+def parts(text: str, limit: int = RUN_CHARS) -> Iterator[str]:
+    """A long text in parts of about ``limit`` characters; white space after a word starts a piece wherever it stands."""
+    start = 0
+    while cut := BETWEEN_WORDS.search(text, start + limit):
+        yield text[start : cut.start()]
+        start = cut.start()
+    yield text[start:]
+
+
 def encode(texts: Sequence[str | None], pieces: Pieces) -> Iterator[bytes]:
     """The packed token ids of each text."""
     for run in runs(texts):
+        if len(run[0]) > RUN_CHARS:
+            yield b"".join(ids for part in parts(run[0]) for ids in _encode_run([part], pieces))
+        else:
+            yield from _encode_run(run, pieces)
+
+
+def _encode_run(run: list[str], pieces: Pieces) -> Iterator[bytes]:
+    if run:
         text, breaks = joined(run)
         starts = piece_starts(text, breaks)
         cuts = np.searchsorted(starts, breaks).tolist()
@@ -194,9 +217,13 @@ class Vocabulary:
 
     def decode(self, ids: np.ndarray, ends: np.ndarray) -> bytes:
         """The bytes of the tokens, each put where its offset says."""
-        length = self.length[ids]
-        shift = np.repeat(self.start[ids] - (ends.astype(np.int64) - length), length)
-        return self.data[shift + np.arange(len(shift))].tobytes()
+        whole = []
+        for low in range(0, len(ids), DECODED_AT_ONCE):
+            own = ids[low : low + DECODED_AT_ONCE]
+            length, begin = self.length[own], int(ends[low - 1]) if low else 0
+            shift = np.repeat(self.start[own] - (ends[low : low + DECODED_AT_ONCE].astype(np.int64) - begin - length), length)
+            whole.append(self.data[shift + np.arange(len(shift))].tobytes())
+        return b"".join(whole)
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -213,21 +240,48 @@ class TokenCodec:
     """
 
     def __init__(self, spark: SparkSession, ranks: dict[bytes, int]):
+        bound_batches(spark)
         self.shared = spark.sparkContext.broadcast(ranks)
 
     def encode(self, text: Column | str) -> Column:
-        """A struct of ``token_ids`` and ``token_ends``. Null and empty texts have no tokens (empty binaries)."""
+        """A struct of ``token_ids`` and ``token_ends``. Null and empty texts have no tokens (empty binaries).
+
+        Every text is decoded again; one that does not come back whole stops the job.
+        """
         shared = self.shared
 
         @F.pandas_udf(ENCODED)
         def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
             pieces, vocabulary = Pieces(shared.value), Vocabulary(shared.value)
             for texts in batches:
-                both = [(ids, vocabulary.ends(np.frombuffer(ids, "<u4")).tobytes()) for ids in encode(texts, pieces)]
+                both = []
+                for text, packed in zip(texts, encode(texts, pieces), strict=True):
+                    ids = np.frombuffer(packed, "<u4")
+                    ends = vocabulary.ends(ids)
+                    if vocabulary.decode(ids, ends) != (text or "").encode("utf-8", "replace"):
+                        raise ValueError("a text did not come back from its tokens")
+                    both.append((packed, ends.tobytes()))
                 yield pd.DataFrame(both, columns=["token_ids", "token_ends"])
 
         return encoded(text)
 
+    def checksums(self, text: Column | str) -> Column:
+        """A struct of the number of tokens and the SHA-256 of the packed ids and of the bytes that they decode to."""
+        shared = self.shared
+
+        @F.pandas_udf(CHECKSUMS)
+        def summed(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+            pieces, vocabulary = Pieces(shared.value), Vocabulary(shared.value)
+            for texts in batches:
+                rows = []
+                for packed in encode(texts, pieces):
+                    ids = np.frombuffer(packed, "<u4")
+                    data = vocabulary.decode(ids, vocabulary.ends(ids))
+                    rows.append((len(ids), hashlib.sha256(packed).hexdigest(), hashlib.sha256(data).hexdigest()))
+                yield pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
+
+        return summed(text)
+
     def decode(self, token_ids: Column | str, token_ends: Column | str) -> Column:
         """The bytes that the tokens stand for; null for a null."""
         shared = self.shared

@@ -108,9 +108,12 @@ class Items:
         item, cell = np.divmod(band[~worse], CELLS)
         return item, cell * (self.edits[item] + 1) - OFFSET
 
-    def align(self, x: np.ndarray, item: np.ndarray, diagonal: np.ndarray) -> np.ndarray:
+    def align(self, x: np.ndarray, item: np.ndarray, diagonal: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """A row of edits, item, start and end for each region where the item fits within its budget.
 
+        ``ends`` are the places in ``x`` where its texts end; an item is
+        looked for in one text only, that in which the middle of the region lies.
+
         All regions are aligned at once, one character of each item at a
         time, over the diagonals of the band and as many more on either side
         as there may be edits.
@@ -122,9 +125,13 @@ class Items:
         own = np.full((len(item), longest), -2, np.int64)
         for row, i in enumerate(item):
             own[row, : length[row]] = self.texts[i]
+        middle = np.clip(diagonal + budget + length // 2, 0, len(x) - 1)
+        own_text = np.searchsorted(ends, middle, "right")
+        low, high = np.concatenate(([0], ends))[own_text], np.append(ends, len(x))[own_text]
         first = diagonal - budget
         place = first[:, None] + np.arange(longest + width)
-        text = np.where((place >= 0) & (place < len(x)), x[np.clip(place, 0, len(x) - 1)].astype(np.int64), -1)
+        inside = (place >= low[:, None]) & (place < high[:, None])
+        text = np.where(inside, x[np.clip(place, 0, len(x) - 1)].astype(np.int64), -1)
         step = np.arange(width)
         # cost[k] is for the item so far against the text up to position first + row + k.
         cost, start = np.zeros((len(item), width), np.int64), first[:, None] + step
@@ -140,7 +147,7 @@ class Items:
             start = np.where(more, np.take_along_axis(begun, source, 1), start)
         best = cost.argmin(1)
         row = np.arange(len(item))
-        found = np.column_stack([cost[row, best], item, np.maximum(start[row, best], 0), np.minimum(first + length + best, len(x))])
+        found = np.column_stack([cost[row, best], item, np.maximum(start[row, best], low), np.minimum(first + length + best, high)])
         return found[(found[:, 0] <= budget) & (found[:, 2] < found[:, 3])]
 
     def find(self, texts: Sequence[str | None]) -> Iterator[list[Match]]:
@@ -152,7 +159,9 @@ class Items:
             if len(x):
                 owner = owners(breaks)[shown]
                 item, diagonal = self.regions(x)
-                hits = [row for k in range(0, len(item), 256) for row in self.align(x, item[k : k + 256], diagonal[k : k + 256]).tolist()]
+                ends = np.searchsorted(shown, breaks, "right")
+                each = [slice(k, k + 256) for k in range(0, len(item), 256)]
+                hits = [row for k in each for row in self.align(x, item[k], diagonal[k], ends).tolist()]
                 begin = np.concatenate(([0], breaks[:-1] + 1))
                 for edits, item, a, b in sorted(hits):
                     of = owner[(a + b) // 2]

@@ -38,7 +38,8 @@ ENDED_BY = {
     "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "tr": {"tr"},
     "head": {"body"},
 }
-ASIDE_TAGS = frozenset("nav footer aside form menu button select dialog head".split())
+ASIDE_TAGS = frozenset("nav footer aside menu button select dialog head".split())
+PROSE_TAGS = frozenset("h1 h2 p".split())
 ASIDE_WORDS = frozenset(
     "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies "
     "disqus footer masthead menu modal nav navbar navigation newsletter notice notices pagination popup promo related "
@@ -57,7 +58,9 @@ def _is_aside(tag: str, inside: set[str]) -> bool:
 
 
 def _named_aside(tag: str, attributes: str) -> bool:
-    """Whether its names say that an element stands beside the text; a wrapper of the whole page may have such names too."""
+    """Whether its tag or names say that an element stands beside the text; a wrapper of the whole page may have such ones too."""
+    if tag == "form":
+        return True
     if tag in ("body", "html", "article", "main") or "=" not in attributes:
         return False
     names = " ".join(a or b or c for a, b, c in NAMED.findall(attributes))
@@ -92,10 +95,11 @@ def _label(tag: str, attributes: str) -> str:
     return ".".join([tag, *filter(None, names)])
 
 
-def read_page(page: str) -> tuple[list[Block], list[str]]:
-    """The blocks of text outside menus, adverts and the like, in order, and the path of each container."""
+def read_page(page: str) -> tuple[list[Block], list[str], set[int]]:
+    """The blocks of text outside menus, adverts and the like, in order, the path of each container,
+    and the containers in which headings or paragraphs stand directly."""
     blocks: list[tuple[Block, tuple[int, ...]]] = []
-    paths = ["body"]
+    paths, prose = ["body"], set()
     # Tag, whether set aside, containers, and elements with names of asides.
     open_: list[tuple[str, bool, tuple[int, ...], tuple[int, ...]]] = [("", False, (0,), ())]
     holding: dict[str, set[int]] = {"main": set(), "article": set(), "h1": set()}
@@ -154,17 +158,24 @@ def read_page(page: str) -> tuple[list[Block], list[str]]:
         if not aside and _named_aside(tag, attributes):
             elements += 1
             named = (*named, elements)
+        if tag in PROSE_TAGS and not aside:
+            prose.add(around[-1])
         if tag in CONTAINERS and tag != "body" and not aside:
             paths.append(f"{paths[around[-1]]}>{_label(tag, attributes)}")
             around = (*around, len(paths) - 1)
         open_.append((tag, aside, around, named))
     end_block()
     wrappers = _wrappers(blocks, holding) if elements else set()
-    return [block for block, named in blocks if wrappers.issuperset(named)], paths
+    return [block for block, named in blocks if wrappers.issuperset(named)], paths, prose
 
 
-def best_container(blocks: list[Block], paths: list[str]) -> int:
-    """The container with the most running text: all of its own, half of that one level down, and so on."""
+def best_container(blocks: list[Block], paths: list[str], prose: set[int]) -> int:
+    """The container with the most running text: all of its own, half of that one level down, and so on.
+
+    An article often has its title and lead outside the part with most of
+    the text.  So the outermost container around that part is taken in which
+    headings or paragraphs stand beside it and which has at most as much text more.
+    """
     score = [0.0] * len(paths)
     for around, text in blocks:
         weight = float(len(text))
@@ -174,21 +185,24 @@ def best_container(blocks: list[Block], paths: list[str]) -> int:
     for i, path in enumerate(paths):
         if path.rsplit(">", 1)[-1].split(".")[0] in ("article", "main"):
             score[i] *= 2
-    return max(range(len(paths)), key=lambda i: (score[i], -i))
+    best = max(range(len(paths)), key=lambda i: (score[i], -i))
+    around = next((around for around, _ in blocks if best in around), (best,))
+    size = {i: sum(len(text) for own, text in blocks if i in own) for i in around[: around.index(best) + 1]}
+    return next((i for i in size if i and i in prose and size[i] <= 2 * size[best]), best)
 
 
 def vote(page: str | None) -> str | None:
     """The path of the page's best container; null for a page without text."""
-    blocks, paths = read_page(page or "")
-    return paths[best_container(blocks, paths)] if blocks else None
+    blocks, paths, prose = read_page(page or "")
+    return paths[best_container(blocks, paths, prose)] if blocks else None
 
 
 def extract(page: str | None, path: str | None) -> str:
     """The blocks in the containers with this path, or else in the page's best container, one on a line."""
-    blocks, paths = read_page(page or "")
+    blocks, paths, prose = read_page(page or "")
     chosen = {i for i, own in enumerate(paths) if own == path}
     if not any(chosen.intersection(around) for around, _ in blocks):
-        chosen = {best_container(blocks, paths)}
+        chosen = {best_container(blocks, paths, prose)}
     return "\n".join(text for around, text in blocks if chosen.intersection(around))
 
 

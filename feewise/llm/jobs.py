@@ -37,14 +37,8 @@ def token_codec(spark: SparkSession, tokenizer_dir: str | None = None) -> TokenC
 
 def tokens_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every document, decode it again, and give the number of tokens and a checksum of each side."""
-    codec = token_codec(spark)
-    encoded = read_table(spark, folder, "documents").select("doc_id", codec.encode("text").alias("e")).select("doc_id", "e.*")
-    return encoded.select(
-        "doc_id",
-        (F.octet_length("token_ids") / 4).cast("bigint").alias("n_tokens"),
-        F.sha2("token_ids", 256).alias("ids_sha256"),
-        F.sha2(codec.decode("token_ids", "token_ends"), 256).alias("decoded_sha256"),
-    )
+    docs = read_table(spark, folder, "documents")
+    return docs.select("doc_id", token_codec(spark).checksums("text").alias("sums")).select("doc_id", "sums.*")
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:

@@ -26,6 +26,8 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
+from feewise.llm.text_arrays import bound_batches
+
 LENGTH = 2048
 HIDDEN = 1024
 GROUP_TOKENS = 1 << 20
@@ -81,6 +83,7 @@ def pack_documents(docs: DataFrame, ranks: dict[bytes, int], length: int = LENGT
     documents of their own.  Store the result before it is used twice:
     sequences follow the order of the rows that each partition is read in.
     """
+    bound_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -20,6 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feewise.llm.text_arrays import bound_batches
 from feewise.session import checkpoint_dir
 
 LETTERS = 6
@@ -40,6 +41,8 @@ def words_of(text: str | None) -> list[bytes]:
 def word_counts(docs: DataFrame, letters: int = LETTERS, occurrences: int = OCCURRENCES) -> DataFrame:
     """``word`` and its number ``n`` over all texts, for words with so many letters and occurrences at least."""
 
+    bound_batches(docs.sparkSession)
+
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         found: Counter[bytes] = Counter()
 

@@ -12,8 +12,11 @@ from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
+from pyspark.sql import SparkSession
 
 RUN_CHARS = 1 << 18
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 8 << 20
 
 # Kinds of code points.
 LETTER, NUMBER, SIGN, SPACE = range(4)
@@ -34,6 +37,12 @@ NEW_NUMBERS = (
 )
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Have Spark hand texts to Python by so many bytes, and not by the row, unless the session has a bound of its own."""
+    if int(spark.conf.get(BATCH_SETTING).rstrip("b")) > 2**40:
+        spark.conf.set(BATCH_SETTING, str(BATCH_BYTES))
+
+
 def runs(texts: Sequence[str | None], limit: int = RUN_CHARS) -> Iterator[list[str]]:
     """Cut texts, in order, into lists of at most ``limit`` characters or one text; null counts as empty."""
     run: list[str] = []

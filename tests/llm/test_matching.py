@@ -3,7 +3,7 @@ import random
 import numpy as np
 import pandas as pd
 
-from feewise.llm.decontaminate import benchmark_matches
+from feewise.llm.decontaminate import Items, benchmark_matches
 from feewise.llm.neighbours import nearest_neighbours
 
 
@@ -29,6 +29,20 @@ def test_items_are_found_with_few_edits_and_nothing_else(spark, documents, prose
     assert benchmark_matches(documents(texts), benchmark.limit(0)).count() == 0
 
 
+def test_an_item_never_lies_across_two_documents(spark, documents, prose):
+    items = [prose(500 + i, 30) for i in range(12)]
+    texts = [prose(99)]
+    for i, item in enumerate(items):
+        cut = len(item) // 2 if i % 2 else len(item) - 2
+        texts += [f"{prose(i)} {item[:cut]}", f"{item[cut:]} {prose(i + 50)}"]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id bigint, text string")
+    expected = {(1 + 2 * i, i) for i in range(0, 12, 2)}
+    assert {(r["doc_id"], r["item_id"]) for r in benchmark_matches(documents(texts), benchmark).collect()} == expected
+    assert {
+        (number, item) for number, text in enumerate(texts) for item, *_ in next(Items(range(12), items).find([text]))
+    } == expected
+
+
 def test_neighbours_are_exact_in_score_and_nearly_complete(spark):
     rng = np.random.default_rng(1)
     matrix = rng.standard_normal((3000, 24))

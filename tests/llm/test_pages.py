@@ -42,6 +42,15 @@ def test_wrappers_named_after_what_they_hold_keep_the_article():
     assert extract(f"<body><article>{text}</article>{related}", None) == "Title\nSome words of the article."
 
 
+def test_title_lead_and_later_parts_belong_to_the_article():
+    body = '<div class="body"><p>' + "Long part. " * 20 + "</p></div>"
+    post = f'<div class="post"><h1>Title</h1><p>Lead.</p>{body}<div class="more"><p>The end.</p></div></div>'
+    text = "Title\nLead.\n" + ("Long part. " * 20).strip() + "\nThe end."
+    assert extract(f'<body><div class="top">Site</div>{post}<div class="other">Elsewhere</div>', None) == text
+    assert extract(f'<body><form action="/" id="all">{post}<div class="ad">Buy</div></form>', None) == text
+    assert extract(f"<body>{post}<form><p>Your name</p></form>", None) == text
+
+
 def test_a_self_closing_drawing_hides_nothing():
     assert extract('<p>One <svg class="i"/>two <math/>three.</p><svg><text>no</text></svg><p>Four.</p>', None) == "One two three.\nFour."
 
