@@ -9,10 +9,13 @@ return the stored rows; the others return the lazy result.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feewise.plans import attendance as att
-from feewise.plans import checks, dashboard, gateway, ledger, portal, refresh, reports, roster, trails
+from feewise.plans import changes, checks, dashboard, drift, gateway, ledger, levels, matching, portal, ranges, refresh, reports, roster
+from feewise.plans import spells, trails
 from feewise.sources.html import html_grid_rows as _html_grid_rows
+from feewise.sources.store import TableStore
 from feewise.sources.tables import Inputs
 
 
@@ -427,8 +430,6 @@ def fee_reminders(spark: SparkSession, base: str) -> DataFrame:
 
     Children without a phone number are stored apart, as ``fee_reminders_without_phone``.
     """
-    from feewise.sources.store import TableStore
-
     store = TableStore.for_input(spark, base)
     children = trails.children_with_fees_due(ledger_rows(spark, base), _in(spark, base).roster_rows)
     store.replace("children_with_fees_due", children)
@@ -447,6 +448,61 @@ def class_attendance_by_day(spark: SparkSession, base: str) -> DataFrame:
     return reports.class_attendance_by_day(attendance_fact(spark, base))
 
 
+def match_open_payments(spark: SparkSession, base: str) -> DataFrame:
+    """Gateway payments and online receipts that the portal's payment list doesn't link.
+
+    What stays without a partner is stored apart, as
+    ``payments_without_receipt`` and ``receipts_without_payment``.
+    """
+    portal_list = portal.portal_payments(_in(spark, base).portal_pages)
+    store = TableStore.for_input(spark, base)
+    store.replace("open_payments", matching.open_payments(gateway_table(spark, base), portal_list))
+    store.replace("open_receipts", matching.open_receipts(receipts_table(spark, base), portal_list))
+    payments, receipts = store.read("open_payments"), store.read("open_receipts")
+    store.replace("payment_matches", matching.match_payments(payments, receipts))
+    pairs = store.read("payment_matches")
+    store.replace("payments_without_receipt", payments.join(pairs, "payment", "left_anti"))
+    store.replace("receipts_without_payment", receipts.join(pairs, "receipt", "left_anti"))
+    return matching.matched_payments(pairs, payments, receipts)
+
+
+def activity_outside_enrolment(spark: SparkSession, base: str) -> DataFrame:
+    """Fees received and days present of students who were not enrolled then."""
+    i = _in(spark, base)
+    enrolled = spells.enrolment_spells(i.roster_rows, i.tc_list, i.academic_years)
+    return spells.activity_outside_enrolment(enrolled, receipts_table(spark, base), attendance_fact(spark, base))
+
+
+def student_record_history(spark: SparkSession, base: str) -> DataFrame:
+    """All versions of every student's record; years that the stored history lacks are appended first."""
+    i = _in(spark, base)
+    return spells.append_rosters(spark, i.roster_rows, i.academic_years, TableStore.for_input(spark, base))
+
+
+def receipts_changes(spark: SparkSession, base: str, as_of: str = "2025-12-01 00:00:00") -> DataFrame:
+    """Receipts added, removed or altered by the pages fetched since ``as_of``; both versions stay stored."""
+    pages, store = _in(spark, base).portal_pages, TableStore.for_input(spark, base)
+    before = pages.filter(F.col("fetched_at") < F.lit(as_of).cast("timestamp"))
+    for name, part in (("receipts_before", before), ("receipts_after", pages)):
+        changes.store_version(store, name, portal.receipts_collection(part), "receipt_no")
+    return changes.changed_rows(store, "receipts_before", "receipts_after", "receipt_no")
+
+
+def students_in_date_range(spark: SparkSession, base: str) -> DataFrame:
+    """Different students present, absent and paying between any two school days."""
+    return ranges.students_in_date_range(attendance_fact(spark, base), receipts_table(spark, base))
+
+
+def gateway_export_drift(spark: SparkSession, base: str) -> DataFrame:
+    """How far each gateway export departs from the earlier ones."""
+    return drift.export_drift(_in(spark, base).gateway_export)
+
+
+def attendance_level_shifts(spark: SparkSession, base: str, penalty: float = 1.0) -> DataFrame:
+    """Periods of a steady attendance rate for each class and year."""
+    return levels.attendance_level_shifts(class_attendance_by_day(spark, base), penalty)
+
+
 # ---------------------------------------------------------------------------
 # Stored-table jobs, workbooks and models
 # ---------------------------------------------------------------------------
@@ -466,16 +522,12 @@ def audit_csv_export(spark: SparkSession, base: str) -> DataFrame:
 
 def receipts_incremental_merge(spark: SparkSession, base: str) -> DataFrame:
     from feewise.plans.merge import merge_receipts
-    from feewise.sources.store import TableStore
-
     return merge_receipts(spark, _in(spark, base).portal_pages, TableStore.for_input(spark, base))
 
 
 def term_report_by_class(spark: SparkSession, base: str) -> DataFrame:
     """Term-wise workbook report, also written as one output folder per class section."""
     from feewise.plans.workbook import printed_copy, term_report
-    from feewise.sources.store import TableStore
-
     i = _in(spark, base)
     labels = [r["class"] for r in i.class_sections.select("class").distinct().collect()]
     report = term_report(i.workbook_grid, labels)

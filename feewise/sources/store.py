@@ -74,6 +74,13 @@ class TableStore:
         # Spark moves partition columns to the end; the marker knows their place.
         return rows.select(self._columns(f"{self.table_dir(name)}/{version}/{CURRENT}"))
 
+    def read_all(self, name: str) -> DataFrame:
+        """The rows of all versions together, for a table whose versions are additions; of equal stamps the last counts."""
+        by_stamp = {v.rsplit("-", 1)[0]: v for v in self.versions(name)}
+        if not by_stamp:
+            raise FileNotFoundError(f"no stored table {name!r} under {self.root}")
+        return self.spark.read.parquet(*[f"{self.table_dir(name)}/{v}" for v in by_stamp.values()])
+
     def versions(self, name: str) -> list[str]:
         """All written and checked versions of a table, oldest first (the snapshots)."""
         return [v for v in self._folders(name) if self._is_done(name, v)]
