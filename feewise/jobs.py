@@ -82,7 +82,9 @@ def attendance_distinct_counts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def previous_day_absentees(spark: SparkSession, base: str, as_of: str = "2025-11-04") -> DataFrame:
-    return reports.previous_day_absentees(attendance_fact(spark, base), as_of)
+    i, day = _in(spark, base), F.date_sub(F.lit(as_of).cast("date"), 1)
+    absent = att.absentees(i.attendance_grid, i.roster_rows, i.class_sections, i.academic_years, day)
+    return reports.previous_day_absentees(absent, as_of)
 
 
 def attendance_trend(spark: SparkSession, base: str) -> DataFrame:

@@ -16,7 +16,9 @@ is the kept students of each year crossed with that year's school days
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feewise.functions.text import clean_text, clean_upper, is_all_letters, normalize_class_label, strip_ws
@@ -31,6 +33,9 @@ KNOWN_HEADERS = ("Students Number", "Name", "Class", "Present Days", "Absent Day
 
 DAY_FORMAT = "dd.MM.yyyy"
 
+# Rows of a file that share one copy of its day list.
+SLOT_ROWS = 500
+
 # Attendance status ids.
 ABSENT, PRESENT, NOT_JOINED, HOLIDAY, OTHER = 1, 2, 3, 4, 0
 
@@ -84,19 +89,25 @@ def rows_with_days(grid: DataFrame, years: DataFrame | None) -> DataFrame:
     per_doc = days.groupBy("doc_id", "academic_year_id").agg(
         F.collect_list(F.struct("pos", "date")).alias("days")
     )
-    # Very many rows share a file, and a sheet is small as stored but has hundreds of cells in a row.  So a file's
-    # rows are dealt out over all tasks before they are unpivoted, and its short list of days goes to each of them.
+    # Very many rows share a file, and a sheet is small as stored but has hundreds of cells in a row.  So the rows of
+    # a file are dealt out before they are unpivoted, a few hundred together, and its list of days goes to each of
+    # these slots.  There are as many lists as the rows need, however many files and tasks there are.
     tasks = int(grid.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows = student_rows(grid).withColumn("__slot", F.pmod(F.hash("row_no"), F.lit(tasks)))
-    per_slot = per_doc.withColumn("__slot", F.explode(F.sequence(F.lit(0), F.lit(tasks - 1))))
+    slot = F.floor(F.col("row_no") / SLOT_ROWS)
+    rows = student_rows(grid).withColumn("__slot", slot)
+    slots = grid.groupBy("doc_id").agg(F.max(slot).alias("__last"))
+    per_slot = per_doc.join(slots, "doc_id").withColumn("__slot", F.explode(F.sequence(F.lit(0).cast("bigint"), "__last"))).drop("__last")
     key = ["doc_id", "__slot"]
     return rows.repartition(tasks, *key).join(per_slot.hint("shuffle_hash"), key).drop("__slot")
 
 
-def explode_days(rows: DataFrame) -> DataFrame:
-    """Unpivot rows from ``rows_with_days`` into one row per day cell with the normalized mark."""
+def explode_days(rows: DataFrame, wanted: Callable[[Column], Column] | None = None) -> DataFrame:
+    """Unpivot rows from ``rows_with_days`` into one row per day cell with the normalized mark.
+
+    ``wanted`` says which dates are needed; the cells of others are never unpivoted.
+    """
     picked = F.transform(
-        "days",
+        F.filter("days", lambda d: wanted(d["date"])) if wanted else "days",
         lambda d: F.struct(d["date"].alias("date"), F.get(F.col("cells"), d["pos"]).alias("cell")),
     )
     cells = rows.select("doc_id", "row_no", "adm_no", "grid_class", "academic_year_id", F.explode(picked).alias("c"))
@@ -175,6 +186,7 @@ def attendance_parts(
     years: DataFrame,
     cutoff_date: str | None = "2024-04-01",
     cutoff_id: int = 17165,
+    wanted: Callable[[Column], Column] | None = None,
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The mergeable parts of the attendance fact.
 
@@ -187,12 +199,13 @@ def attendance_parts(
     * ``days``: the year's day columns (merge: distinct).
 
     Cells dated before ``cutoff_date`` of ids numbered above ``cutoff_id``
-    (marks from before the student's admission) are dropped first.
+    (marks from before the student's admission) are dropped first.  With
+    ``wanted``, marks and days are those of the dates that it accepts.
     """
     keys = ["adm_no", "academic_year_id"]
     rows = rows_with_days(grid, years).filter(kept_id()).join(roster_keys(roster), keys, "left_semi")
     students = rows.groupBy(*keys).agg(F.min(F.struct("doc_id", "row_no", "grid_class")).alias("first_row"))
-    cells = explode_days(rows)
+    cells = explode_days(rows, wanted)
     if cutoff_date is not None:
         num = F.when(F.col("adm_no").rlike(r"^[0-9]+$"), F.col("adm_no").try_cast("bigint"))
         pre = (F.col("date") < F.lit(cutoff_date).cast("date")) & F.coalesce(num > cutoff_id, F.lit(False))
@@ -204,7 +217,13 @@ def attendance_parts(
         F.max(F.col("mark").isNotNull()).alias("has_mark"),
     )
     days = day_columns(grid, years).select("academic_year_id", "date").distinct()
-    return marks, students, days
+    return marks, students, days.filter(wanted(F.col("date"))) if wanted else days
+
+
+def absentees(grid: DataFrame, roster: DataFrame, classes: DataFrame, years: DataFrame, day: Column) -> DataFrame:
+    """The rows of the attendance fact of all students absent on one day; no other day is unpivoted."""
+    parts = attendance_parts(grid, roster, years, wanted=lambda date: date == day)
+    return assemble_attendance(*parts, roster, classes).filter(F.col("attendancestatusid") == ABSENT)
 
 
 def merge_parts(
@@ -351,10 +370,10 @@ def approx_daily_distinct_students(grid: DataFrame, years: DataFrame, rsd: float
 
 def pre_admission_marks(grid: DataFrame, cutoff_date: str = "2024-04-01", cutoff_id: int = 17165) -> DataFrame:
     """Cells dated before ``cutoff_date`` whose id is a whole number above ``cutoff_id``."""
-    cells = grid_cells(grid, None)
     num = F.when(F.col("adm_no").rlike(r"^[0-9]+$"), F.col("adm_no").try_cast("decimal(38,0)"))
-    hit = (F.col("date") < F.lit(cutoff_date).cast("date")) & (num > F.lit(cutoff_id))
-    return cells.filter(hit).select("doc_id", "row_no", "date", "adm_no", "mark")
+    rows = rows_with_days(grid, None).filter(num > F.lit(cutoff_id))
+    cells = explode_days(rows, lambda date: date < F.lit(cutoff_date).cast("date"))
+    return cells.select("doc_id", "row_no", "date", "adm_no", "mark")
 
 
 def calendar_dim(years: DataFrame, grid: DataFrame) -> DataFrame:
