@@ -108,13 +108,42 @@ def _fingerprints(window: int) -> Column:
     return F.filter(F.sequence(F.lit(0), F.size("units") - 1), is_least)
 
 
-def _keys() -> Column:
-    """A fingerprint alone, with the line before it, and with the line after it or, if its own is short, the next but one."""
-    unit = _hash(F.get("units", F.col("at")))
+def _marks(coded: DataFrame, window: int, least_chars: int) -> DataFrame:
+    """``doc_id``, ``at`` and ``unit`` of every fingerprint, and short hashes of the lines beside it.
+
+    ``before`` is for the line before it, ``after`` for the one after it or,
+    if its own line is short, the next but one.
+    """
+
+    def short(code: Column) -> Column:
+        return F.when(code.isNotNull(), F.hash(_hash(code)))
+
+    units = coded.withColumn("units", _units()).withColumn("least", _least_units(window, least_chars))
+    units = units.select("doc_id", "codes", "units", F.explode(_fingerprints(window)).alias("at"))
     after = F.col("at") + F.when(F.get("codes", F.col("at")) < 0, 1).otherwise(2)
-    before, after = _hash(F.get("codes", F.col("at") - 1)), _hash(F.get("codes", after))
-    keys = [unit, F.when(before.isNotNull(), F.xxhash64(before, unit, F.lit(1))), F.when(after.isNotNull(), F.xxhash64(unit, after))]
-    return F.array_compact(F.array(*keys))
+    before, after = short(F.get("codes", F.col("at") - 1)), short(F.get("codes", after))
+    return units.select("doc_id", "at", _hash(F.get("units", F.col("at"))).alias("unit"), before.alias("before"), after.alias("after"))
+
+
+def _first_places(marks: DataFrame) -> DataFrame:
+    """``(later_id, first_id, shift)``: where each fingerprint stands first, alone and with the line before or after it.
+
+    Where the line beside it is the same as in the first place of all, that
+    place is the first with this line too.  So only the others are looked at again.
+    """
+    place = F.struct("doc_id", "at", "before", "after")
+    firsts = marks.groupBy("unit").agg(F.min(place).alias("origin"), F.count(F.lit(1)).alias("n")).filter("n > 1")
+    later = marks.join(firsts, "unit").filter("struct(doc_id, at) > struct(origin.doc_id, origin.at)")
+    others = [F.when(~F.col(c).eqNullSafe(F.col(f"origin.{c}")) & F.col(c).isNotNull(), F.xxhash64("unit", c, F.lit(i))) for i, c in enumerate(("before", "after"))]
+    shift = (F.col("at") - F.col("origin.at")).alias("shift")
+    later = later.select("doc_id", "at", F.col("origin.doc_id").alias("first_id"), shift, F.array_compact(F.array(*others)).alias("keys"))
+    later = later.checkpoint()
+
+    beside = later.select(F.struct("doc_id", "at").alias("place"), F.explode("keys").alias("key"))
+    firsts = beside.groupBy("key").agg(F.min("place").alias("origin"), F.count(F.lit(1)).alias("n")).filter("n > 1")
+    again = beside.join(firsts, "key").filter("place > origin")
+    again = again.select("place.doc_id", F.col("origin.doc_id").alias("first_id"), F.col("place.at") - F.col("origin.at"))
+    return later.select(F.col("doc_id").alias("later_id"), "first_id", "shift").union(again)
 
 
 def _equal_runs(least_chars: int) -> Column:
@@ -182,21 +211,13 @@ def repeated_runs(docs: DataFrame, least_chars: int = LEAST_CHARS, window: int =
     coded = docs.select("doc_id", F.transform(lines("text"), _line_code).alias("codes"))
     coded = coded.filter("doc_id is not null and size(codes) > 0").checkpoint()
 
-    marks = coded.withColumn("units", _units()).withColumn("least", _least_units(window, least_chars))
-    marks = marks.select("doc_id", "codes", "units", F.explode(_fingerprints(window)).alias("at"))
-    marks = marks.select(F.struct("doc_id", "at").alias("place"), F.explode(_keys()).alias("mark"))
-    firsts = marks.groupBy("mark").agg(F.min("place").alias("origin"), F.count(F.lit(1)).alias("n")).filter("n > 1")
-    later = marks.join(firsts, "mark").filter("place > origin")
-    pairs = later.select(
-        F.col("place.doc_id").alias("later_id"),
-        F.col("origin.doc_id").alias("first_id"),
-        (F.col("place.at") - F.col("origin.at")).alias("shift"),
-    ).distinct()
+    pairs = _first_places(_marks(coded, window, least_chars)).groupBy("later_id", "first_id").agg(F.collect_set("shift").alias("shifts"))
 
     # Both joins take the codes as they are, so Spark shuffles them once for the two.
     runs = pairs.join(coded.alias("first"), F.col("first_id") == F.col("first.doc_id"))
-    runs = runs.select("later_id", "first_id", "shift", F.col("first.codes").alias("first_codes"))
+    runs = runs.select("later_id", "first_id", "shifts", F.col("first.codes").alias("first_codes"))
     runs = runs.join(coded, F.col("later_id") == F.col("doc_id"))
+    runs = runs.select("later_id", "first_id", "first_codes", "codes", F.explode("shifts").alias("shift"))
     runs = runs.select("later_id", "first_id", "shift", F.explode(_equal_runs(least_chars)).alias("run")).checkpoint()
 
     # Joined as in drop_repeated_passages, so that one shuffle of the texts can serve both.
