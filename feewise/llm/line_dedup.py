@@ -146,54 +146,73 @@ def _first_places(marks: DataFrame) -> DataFrame:
     return later.select(F.col("doc_id").alias("later_id"), "first_id", "shift").union(again)
 
 
-def _equal_runs(least_chars: int) -> Column:
+def _equal_runs(shift: Column, least_chars: int) -> Column:
     """The runs of equal lines of a text and a first place ``shift`` lines before it.
 
     Runs are left out if they cannot reach ``least_chars`` even with the whole of the lines beside them.
     """
-    low = F.greatest("shift", F.lit(0))
-    size = F.greatest(F.least(F.size("codes"), F.size("first_codes") + F.col("shift")) - low, F.lit(0))
-    own, other = F.slice("codes", low + 1, size), F.slice("first_codes", low - F.col("shift") + 1, size)
-
-    def equal_length(a: Column, b: Column) -> Column:
-        return F.when(_hash(a) == _hash(b), _length(a)).otherwise(-1 - F.least(_length(a), _length(b)))
-
-    # The length of each equal line; for one that differs, -1 less what it can add; and -1 once more to end the last run.
-    length = F.concat(F.zip_with(own, other, equal_length), F.array(F.lit(-1)))
-    start = F.struct(
-        low.alias("at"), low.alias("first"), F.lit(0).alias("chars"), F.lit(0).alias("beside"), F.array().cast(RUNS).alias("runs")
-    )
-
-    def step(done: Column, n: Column) -> Column:
-        run = F.array(F.struct(done["first"].alias("first"), done["at"].alias("until"), done["chars"].alias("chars")))
-        ends = (n < 0) & (done["chars"] > 0) & (done["beside"] + done["chars"] - 1 - n >= least_chars)
+    low = F.greatest(shift, F.lit(0))
+    high = F.least(F.size("codes"), F.size("first_codes") + shift)
+
+    def pair(i: Column) -> tuple[Column, Column]:
+        return F.get("codes", i), F.get("first_codes", i - shift)
+
+    def is_equal(i: Column) -> Column:
+        own, other = pair(i)
+        return _hash(own) == _hash(other)
+
+    def step(done: Column, i: Column) -> Column:
+        goes_on, length = i == done["until"], _length(F.get("codes", i))
+        run = F.array(F.struct(done["first"].alias("first"), done["until"].alias("until"), done["chars"].alias("chars")))
         return F.struct(
-            (done["at"] + 1).alias("at"),
-            F.when(n < 0, done["at"] + 1).otherwise(done["first"]).alias("first"),
-            F.when(n < 0, 0).otherwise(done["chars"] + n).alias("chars"),
-            F.when(n < 0, -1 - n).otherwise(done["beside"]).alias("beside"),
-            F.when(ends, F.concat(done["runs"], run)).otherwise(done["runs"]).alias("runs"),
+            F.when(goes_on, done["first"]).otherwise(i).alias("first"),
+            (i + 1).alias("until"),
+            F.when(goes_on, done["chars"] + length).otherwise(length).alias("chars"),
+            F.when(goes_on, done["runs"]).otherwise(F.concat(done["runs"], run)).alias("runs"),
         )
 
-    return F.aggregate(length, start, step, lambda done: done["runs"])
+    def ended(done: Column) -> Column:
+        return F.concat(done["runs"], F.array(F.struct(done["first"].alias("first"), done["until"].alias("until"), done["chars"].alias("chars"))))
+
+    def beside(i: Column) -> Column:
+        own, other = pair(i)
+        return F.when((i >= low) & (i < high), F.least(_length(own), _length(other))).otherwise(0)
+
+    nothing = F.lit(-1).alias("first"), F.lit(-1).alias("until"), F.lit(0).alias("chars"), F.array().cast(RUNS).alias("runs")
+    equal = F.filter(F.when(high > low, F.sequence(low, high - 1)).otherwise(F.array().cast("array<int>")), is_equal)
+    runs = F.aggregate(equal, F.struct(*nothing), step, ended)
+    return F.filter(runs, lambda r: (r["chars"] > 0) & (beside(r["first"] - 1) + r["chars"] + beside(r["until"]) >= least_chars))
+
+
+def _with(value: Column, result: Callable[[Column], Column]) -> Column:
+    """The result for a value that is computed once, however often the result uses it."""
+    return F.get(F.transform(F.array(value), result), F.lit(0))
 
 
 def _common_chars(a: Column, b: Column) -> Column:
     """The number of characters that two strings begin with alike, by halving steps."""
-    most = F.least(F.length(a), F.length(b))
 
-    def longer(n: Column, step: Column) -> Column:
-        more = n + step
-        return F.when((more <= most) & (F.left(a, more) == F.left(b, more)), more).otherwise(n)
+    def counted(both: Column) -> Column:
+        def longer(n: Column, step: Column) -> Column:
+            more = n + step
+            alike = F.substring(both["a"], n + 1, step) == F.substring(both["b"], n + 1, step)
+            return F.when((more <= both["most"]) & alike, more).otherwise(n)
 
-    return F.coalesce(F.aggregate(F.array(*[F.lit(2**k) for k in range(29, -1, -1)]), F.lit(0), longer), F.lit(0))
+        return F.aggregate(F.array(*[F.lit(2**k) for k in range(29, -1, -1)]), F.lit(0), longer)
+
+    both = F.struct(a.alias("a"), b.alias("b"), F.least(F.length(a), F.length(b)).alias("most"))
+    return F.when(F.left(a, F.lit(1)) == F.left(b, F.lit(1)), _with(both, counted)).otherwise(0)
 
 
 def _whole_words(text: Column, n: Column, spaces: str) -> Column:
     """How many of the first ``n`` characters make up whole words; ``spaces`` is the pattern of what goes with the last one."""
-    cut_short = F.substring(text, n + 1, F.lit(1)).rlike(IN_WORD)
-    words = F.when(cut_short, F.regexp_replace(F.left(text, n), F.lit(IN_WORD + r"++\z"), F.lit(""))).otherwise(F.left(text, n))
-    return F.when(n > 0, F.length(F.regexp_extract(words, TO_LAST_WORD + spaces, 0))).otherwise(0)
+
+    def counted(text: Column) -> Column:
+        cut_short = F.substring(text, n + 1, F.lit(1)).rlike(IN_WORD)
+        words = F.when(cut_short, F.regexp_replace(F.left(text, n), F.lit(IN_WORD + r"++\z"), F.lit(""))).otherwise(F.left(text, n))
+        return F.length(F.regexp_extract(words, TO_LAST_WORD + spaces, 0))
+
+    return F.when(n > 0, _with(text, counted)).otherwise(0)
 
 
 def repeated_runs(docs: DataFrame, least_chars: int = LEAST_CHARS, window: int = WINDOW) -> DataFrame:
@@ -217,21 +236,24 @@ def repeated_runs(docs: DataFrame, least_chars: int = LEAST_CHARS, window: int =
     runs = pairs.join(coded.alias("first"), F.col("first_id") == F.col("first.doc_id"))
     runs = runs.select("later_id", "first_id", "shifts", F.col("first.codes").alias("first_codes"))
     runs = runs.join(coded, F.col("later_id") == F.col("doc_id"))
-    runs = runs.select("later_id", "first_id", "first_codes", "codes", F.explode("shifts").alias("shift"))
-    runs = runs.select("later_id", "first_id", "shift", F.explode(_equal_runs(least_chars)).alias("run")).checkpoint()
+
+    def shifted(shift: Column) -> Column:
+        return F.transform(_equal_runs(shift, least_chars), lambda r: F.struct(r["first"], r["until"], r["chars"], shift.alias("shift")))
+
+    runs = runs.select("later_id", "first_id", F.flatten(F.transform("shifts", shifted)).alias("runs")).filter("size(runs) > 0").checkpoint()
 
     # Joined as in drop_repeated_passages, so that one shuffle of the texts can serve both.
     texts = runs.join(docs.select("doc_id", "text"), F.col("first_id").eqNullSafe(F.col("doc_id")))
-    texts = texts.select("later_id", "shift", "run", lines("text").alias("lines"))
-    beside = [F.get("lines", i - F.col("shift")) for i in (F.col("run.first") - 1, F.col("run.until"))]
-    cut = F.struct("run.first", "run.until", "run.chars", beside[0].alias("before"), beside[1].alias("after"))
-    cuts = texts.select(F.col("later_id").alias("doc_id"), cut.alias("cut"))
-    return cuts.groupBy("doc_id").agg(F.collect_set("cut").alias("cuts"))
 
+    def with_lines_beside(own: Column) -> Column:
+        def cut(r: Column) -> Column:
+            before, after = F.get(own, r["first"] - 1 - r["shift"]), F.get(own, r["until"] - r["shift"])
+            return F.struct(r["first"], r["until"], r["chars"], before.alias("before"), after.alias("after"))
 
-def _with(value: Column, result: Callable[[Column], Column]) -> Column:
-    """The result for a value that is computed once, however often the result uses it."""
-    return F.get(F.transform(F.array(value), result), F.lit(0))
+        return F.transform("runs", cut)
+
+    cuts = texts.select(F.col("later_id").alias("doc_id"), _with(lines("text"), with_lines_beside).alias("cuts"))
+    return cuts.groupBy("doc_id").agg(F.array_distinct(F.flatten(F.collect_list("cuts"))).alias("cuts"))
 
 
 def _extended(own: Column, least_chars: int) -> Column:
