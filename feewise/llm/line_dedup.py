@@ -240,7 +240,8 @@ def repeated_runs(docs: DataFrame, least_chars: int = LEAST_CHARS, window: int =
     def shifted(shift: Column) -> Column:
         return F.transform(_equal_runs(shift, least_chars), lambda r: F.struct(r["first"], r["until"], r["chars"], shift.alias("shift")))
 
-    runs = runs.select("later_id", "first_id", F.flatten(F.transform("shifts", shifted)).alias("runs")).filter("size(runs) > 0").checkpoint()
+    runs = runs.select("later_id", "first_id", F.flatten(F.transform("shifts", shifted)).alias("runs"))
+    runs = runs.checkpoint().filter("size(runs) > 0")  # after it is stored, so that the runs are found once
 
     # Joined as in drop_repeated_passages, so that one shuffle of the texts can serve both.
     texts = runs.join(docs.select("doc_id", "text"), F.col("first_id").eqNullSafe(F.col("doc_id")))
