@@ -21,7 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feewise.session import checkpoint_dir
@@ -140,8 +140,9 @@ def _first_places(marks: DataFrame) -> DataFrame:
     later = later.checkpoint()
 
     beside = later.select(F.struct("doc_id", "at").alias("place"), F.explode("keys").alias("key"))
-    firsts = beside.groupBy("key").agg(F.min("place").alias("origin"), F.count(F.lit(1)).alias("n")).filter("n > 1")
-    again = beside.join(firsts, "key").filter("place > origin")
+    # Few marks are left here, so one shuffle and a running first place do; rows stream through whatever a key's number.
+    first = F.first("place").over(Window.partitionBy("key").orderBy("place").rowsBetween(Window.unboundedPreceding, 0))
+    again = beside.withColumn("origin", first).filter("place > origin")
     again = again.select("place.doc_id", F.col("origin.doc_id").alias("first_id"), F.col("place.at") - F.col("origin.at"))
     return later.select(F.col("doc_id").alias("later_id"), "first_id", "shift").union(again)
 
