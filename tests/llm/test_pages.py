@@ -1,5 +1,6 @@
 import base64
 import hashlib
+import uuid
 
 import pytest
 
@@ -55,10 +56,10 @@ def test_a_self_closing_drawing_hides_nothing():
     assert extract('<p>One <svg class="i"/>two <math/>three.</p><svg><text>no</text></svg><p>Four.</p>', None) == "One two three.\nFour."
 
 
-def test_records_come_back_whole_and_payloads_are_kept_once(spark, tmp_path):
+def test_records_come_back_whole_and_payloads_are_kept_once(spark):
     html = {1: "same", 2: "same", 3: "other é", 4: None, 5: "", 6: "same"}
     pages = spark.createDataFrame([(i, f"http://c.org/{i}\nx", h) for i, h in html.items()], "page_id bigint, url string, html string")
-    path = f"{storage_root(spark)}/{tmp_path.name}"
+    path = f"{storage_root(spark)}/{uuid.uuid4().hex}"
     write_archive(pages, path)
     assert spark.read.parquet(f"{path}/payloads").count() == 3
     archive = read_archive(spark, path)
@@ -75,8 +76,8 @@ def test_records_come_back_whole_and_payloads_are_kept_once(spark, tmp_path):
         assert len(block) == size + 4 and block.endswith(b"\r\n\r\n")
 
 
-def test_a_damaged_payload_stops_the_job(spark, tmp_path):
-    path = f"{storage_root(spark)}/{tmp_path.name}"
+def test_a_damaged_payload_stops_the_job(spark):
+    path = f"{storage_root(spark)}/{uuid.uuid4().hex}"
     rows = spark.createDataFrame([("0" * 64, b"x", 1, b"h")], "digest string, payload binary, response bigint, header binary")
     rows.select("digest", "payload", "response").write.parquet(f"{path}/payloads")
     rows.select("digest", "header").write.parquet(f"{path}/headers")
