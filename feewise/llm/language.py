@@ -17,18 +17,18 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feewise.llm.samples import held_out, labelled_texts
+from feewise.llm.samples import labelled_vectors
 from feewise.llm.text_arrays import LETTER, code_points, joined, kinds, lower, mix, owners, runs
 
 UNKNOWN = "und"
 PLACES = 2048
 PER_LANGUAGE = 600
-MOST_LANGUAGES = 200
+RUN_TEXTS = 1024  # short texts to count at once; each takes a row of PLACES
 
 
 def gram_counts(texts: Sequence[str | None]) -> Iterator[np.ndarray]:
     """Counts of the hashed letter pairs and triples, one row per text, a run of texts at a time."""
-    for run in runs(texts):
+    for run in runs(texts, most=RUN_TEXTS):
         text, breaks = joined(run)
         points = code_points(text)
         letter = kinds()[points] == LETTER
@@ -77,12 +77,11 @@ class Centroids:
         return pd.concat(found, ignore_index=True)
 
 
-def fit(texts: Sequence[str], languages: Sequence[str], clusters: int = 4, rounds: int = 12) -> Centroids:
-    """Cluster the vectors of each language, starting from texts far from one another."""
+def fit(counts: np.ndarray, languages: Sequence[str], clusters: int = 4, rounds: int = 12) -> Centroids:
+    """Cluster the vectors of each language, starting from texts far from one another. ``counts`` has a row per text."""
     names = np.asarray(languages, object)
     if not len(names):
         return Centroids(np.ones(PLACES), np.zeros((0, PLACES)), names)
-    counts = np.concatenate(list(gram_counts(texts)))
     model = Centroids(np.log((1 + len(counts)) / (1 + (counts > 0).sum(0))) + 0.1, np.zeros((0, PLACES)), names[:0])
     rows = model.place(counts)
     centres, owner = [], []
@@ -103,17 +102,10 @@ def fit(texts: Sequence[str], languages: Sequence[str], clusters: int = 4, round
 def learn(docs: DataFrame, per_language: int = PER_LANGUAGE) -> Centroids:
     """Fit on documents that are not held out, ``per_language`` at most for each language.
 
-    The languages are those of the column ``lang``, ``MOST_LANGUAGES`` at
-    most; more than that fails, since the column then holds something else.
+    The languages are those of the column ``lang``.  The model has a few
+    vectors for each of them.
     """
-    known = docs.filter(F.col("lang").isNotNull() & ~held_out("doc_id")).select("lang").distinct()
-    values = sorted(r["lang"] for r in known.limit(MOST_LANGUAGES + 1).collect())
-    if len(values) > MOST_LANGUAGES:
-        raise ValueError(f"more than {MOST_LANGUAGES} languages in the column lang")
-    if not values:
-        return fit([], [])
-    sample = labelled_texts(docs, docs.select("doc_id", "lang"), "lang", per_language, values).toPandas()
-    return fit(sample["text"].tolist(), sample["label"].tolist())
+    return fit(*labelled_vectors(docs, docs, "lang", per_language, gram_counts))
 
 
 def detect_language(text: Column | str, model: Centroids, least: float = 0.0) -> Column:

@@ -1,23 +1,30 @@
 """Secret scan: fixed patterns, and a character network for what they miss.
 
 Three patterns find passwords that are assigned to a name, access keys and
-long hexadecimal strings.  Every other unbroken run of key-like characters
-with letters and digits is a candidate: a small convolutional network reads
-it together with the characters before it and decides.  The network is
-trained on labelled findings; a part of them is kept aside to turn its
-output into probabilities and to choose the highest threshold that still
-finds the wanted share of true secrets.
+long hexadecimal strings.  Every other unbroken run of ``LEAST`` or more
+key-like characters with letters and digits is a candidate: a small
+convolutional network reads it together with the characters on both sides of
+it and decides.
+
+Corpora have no marked secrets to learn from.  So the network is trained on
+keys of many forms that are made up and set into the corpus' own texts, and
+against what only looks like them: harmless ids, paths and hashes set in the
+same way, and the long runs that the texts hold already.  A part of these is
+kept aside to turn the network's output into probabilities and to choose a
+threshold that finds the wanted share of the secrets.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+import string
+import zlib
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 KINDS = ("assign", "access", "hex", "network")
@@ -32,10 +39,35 @@ KEY_LIKE = re.compile(r"[A-Za-z0-9+/_=.-]*")
 KEY_CHARS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=.-")
 LETTERS = re.compile(r"[A-Za-z]")
 
-BEFORE, VIEW, LEAST = 16, 32, 12
+BEFORE, VIEW, AFTER, LEAST = 16, 32, 16, 12
 SAMPLE_DOCUMENTS = 20_000
 SAMPLE_FINDINGS = 4000
 
+# What made-up keys and harmless strings consist of: fixed text, and random characters of a set with their least and greatest number.
+DIGITS, SMALL, LARGE, HEXES = string.digits, string.ascii_lowercase, string.ascii_uppercase, "0123456789abcdef"
+ANY, URL_SAFE = string.ascii_letters + DIGITS, string.ascii_letters + DIGITS + "-_"
+Form = Sequence[str | tuple[str, int, int]]
+SECRET_FORMS: dict[str, Form] = {
+    "random": [(ANY, 20, 48)],
+    "base64": [(ANY + "+/", 39, 63), "="],
+    "prefixed": [(SMALL, 2, 4), "_", (ANY, 24, 40)],
+    "service": [(SMALL, 2, 3), "_live_", (ANY, 20, 32)],
+    "dashed": [(SMALL, 3, 4), "-", (DIGITS, 10, 12), "-", (ANY, 20, 28)],
+    "signed": ["eyJ", (URL_SAFE, 20, 40), ".eyJ", (URL_SAFE, 30, 60), ".", (URL_SAFE, 30, 43)],
+    "capitals": [(LARGE + DIGITS, 20, 40)],
+}
+HARMLESS_FORMS: dict[str, Form] = {
+    "uuid": [(HEXES, 8, 8), "-", (HEXES, 4, 4), "-", (HEXES, 4, 4), "-", (HEXES, 4, 4), "-", (HEXES, 12, 12)],
+    "short hash": [(HEXES, 12, 23)],
+    "order": [(LARGE, 2, 4), "-", (DIGITS, 4, 4), "-", (DIGITS, 5, 9)],
+    "time": ["20", (DIGITS, 2, 2), "-0", (DIGITS, 1, 1), "-1", (DIGITS, 1, 1), "T1", (DIGITS, 1, 1)],
+    "path": ["/", (SMALL, 3, 8), "/", (SMALL, 3, 9), (DIGITS, 1, 2), "/", (SMALL, 4, 10), ".", (SMALL, 2, 4)],
+    "file": [(LARGE, 3, 3), "_", (DIGITS, 8, 8), "_", (DIGITS, 6, 6), ".", (SMALL, 3, 4)],
+    "name": [(SMALL, 3, 9), "_", (SMALL, 3, 9), "_", (SMALL, 3, 9), (DIGITS, 1, 3)],
+    "version": [(SMALL, 4, 9), "-", (DIGITS, 1, 2), ".", (DIGITS, 1, 2), ".", (DIGITS, 1, 2), "-", (SMALL, 3, 6)],
+}
+SURROUNDINGS = (" {} ", " {}, ", " {}.\n", '"{}"', " '{}' ", ": {}\n", " ({}) ", " Bearer {}\n", "\n{}\n")
+
 Span = tuple[int, int, int]  # start, position in KINDS, end
 
 
@@ -60,13 +92,22 @@ def candidates(text: str, known: list[Span]) -> list[tuple[int, int]]:
         at = KEY_LIKE.match(text, digit.start()).end()
         if at - start >= LEAST and LETTERS.search(text, start, at):
             found.append((start, at))
-    return [(a, b) for a, b in found if not any(s < b and a < e for s, _, e in known)]
+    apart, reach, n = [], 0, 0
+    for start, end in found:
+        while n < len(known) and known[n][0] < end:
+            reach = max(reach, known[n][2])
+            n += 1
+        if reach <= start:
+            apart.append((start, end))
+    return apart
 
 
 def views(text: str, start: int, end: int) -> list[str]:
-    """The candidate with what stands before it; a long one is seen in several views, to its end."""
+    """The candidate with what stands on both sides; a long one is seen in several views, to its end."""
     return [
-        text[max(0, at - BEFORE) : at].rjust(BEFORE) + text[at : min(end, at + VIEW)].ljust(VIEW, "\n")
+        text[max(0, at - BEFORE) : at].rjust(BEFORE)
+        + text[at : min(end, at + VIEW)].ljust(VIEW, "\n")
+        + text[min(end, at + VIEW) : min(end, at + VIEW) + AFTER].ljust(AFTER)
         for at in range(start, end, VIEW)
     ]
 
@@ -88,13 +129,16 @@ class Network:
     def fresh(rng: np.random.Generator, size: int = 12, filters: int = 24, width: int = 5) -> Network:
         first = rng.normal(0, 1 / np.sqrt(width * size), (width * size, filters))
         last = rng.normal(0, 1 / np.sqrt(filters), filters)
-        return Network(rng.normal(0, 0.5, (96, size)), first, np.zeros(filters), np.append(last, 0.0), width=width)
+        return Network(rng.normal(0, 0.5, (192, size)), first, np.zeros(filters), np.append(last, 0.0), width=width)
 
     @staticmethod
     def codes(texts: list[str]) -> np.ndarray:
-        """Printable ASCII as 1 to 95, everything else as 0."""
+        """Printable ASCII of a candidate as 1 to 95, everything else as 0, and 96 more for what stands beside the candidate."""
         x = np.frombuffer("".join(texts).encode("utf-32-le", "replace"), "<u4").astype(np.int64) - 31
-        return np.where((x > 0) & (x < 96), x, 0).reshape(len(texts), -1)
+        x = np.where((x > 0) & (x < 96), x, 0).reshape(len(texts), BEFORE + VIEW + AFTER)
+        x[:, :BEFORE] += 96
+        x[:, BEFORE + VIEW :] += 96
+        return x
 
     def _hidden(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         seen = np.lib.stride_tricks.sliding_window_view(codes, self.width, axis=1)
@@ -157,8 +201,12 @@ def train(texts: list[str], secret: np.ndarray, recall: float = 0.98, rounds: in
         error = 1 / (1 + np.exp(-np.clip(a * z + b, -30, 30))) - y
         a, b = a - 0.05 * ((error * z).mean() + 0.01 * (a - 1)), b - 0.05 * error.mean()
     net.slope, net.shift = float(a), float(b)
-    found = np.sort(net.probability([t for t, k in zip(texts, aside & (secret == 1), strict=True) if k]))
-    net.threshold = float(found[int((1 - recall) * len(found))])
+    # As low as it can be without letting in more of what is harmless.
+    found = np.sort(z[y == 1])
+    least = found[int((1 - recall) * len(found))]
+    below = z[(y == 0) & (z < least)]
+    middle = (least + below.max()) / 2 if len(below) else least
+    net.threshold = float(1 / (1 + np.exp(-np.clip(a * middle + b, -30, 30))))
     return net
 
 
@@ -175,38 +223,51 @@ def find_spans(text: str | None, net: Network) -> list[Span]:
     return sorted(known + [(a, 3, b) for (a, b), p in zip(others, best, strict=True) if p >= net.threshold])
 
 
-def labelled_findings(text: str | None) -> list[tuple[str, int]]:
-    """Views of one text for training: what the patterns find is secret, other long runs are not.
+def made_up(form: Form, rng: np.random.Generator) -> str:
+    """A random string of a form."""
+    return "".join(p if isinstance(p, str) else "".join(rng.choice(list(p[0]), rng.integers(p[1], p[2] + 1))) for p in form)
+
+
+def planted(text: str, forms: Sequence[Form], rng: np.random.Generator) -> list[str]:
+    """The views of a random string of one of the forms, set between two words of the text."""
+    value = made_up(forms[rng.integers(len(forms))], rng)
+    at = text.find(" ", rng.integers(len(text) + 1))
+    before, after = SURROUNDINGS[rng.integers(len(SURROUNDINGS))].split("{}")
+    left = text[max(0, at - 2 * BEFORE) : max(0, at)] + before
+    around = left + value + after + text[max(0, at) : max(0, at) + 2 * AFTER]
+    inside = [(a, b) for a, b in candidates(around, pattern_spans(around)) if a < len(left) + len(value) and len(left) < b]
+    return [view for a, b in inside for view in views(around, a, b)[:1]]
+
+
+FOUND, HARMLESS, SECRET = range(3)
 
-    Half of the secrets lose the text before them, so that the network
-    learns to know a key by itself and not by the name it is assigned to.
+
+def examples(text: str | None, secret_forms: Sequence[Form] = tuple(SECRET_FORMS.values())) -> list[tuple[str, int]]:
+    """Views for training from one text: a secret and a harmless string set into it, and the long runs that it holds.
+
+    Both are drawn by a checksum of the text, so that they are the same on every run.
     """
     text = text or ""
-    known = pattern_spans(text)
-    found = []
-    for start, kind, end in known:
-        value = ASSIGN.match(text, start).start(2) if kind == 0 else start
-        seen = views(text, value, end)[0]
-        found.append((seen if value % 2 else " " * BEFORE + seen[BEFORE:], 1))
-    runs = [m.span() for m in re.finditer(r"[A-Za-z0-9+/_=.-]{12,}", text)]
-    rest = [(a, b) for a, b in runs if not any(s < b and a < e for s, _, e in known)]
-    return found + [(views(text, a, b)[0], 0) for a, b in rest]
+    rng = np.random.default_rng(zlib.crc32(text.encode("utf-8", "replace")))
+    found = [(view, FOUND) for a, b in candidates(text, pattern_spans(text)) for view in views(text, a, b)[:1]]
+    found += [(view, HARMLESS) for view in planted(text, tuple(HARMLESS_FORMS.values()), rng)]
+    return found + [(view, SECRET) for view in planted(text, secret_forms, rng)]
 
 
 def learn(docs: DataFrame, documents: int = SAMPLE_DOCUMENTS, findings: int = SAMPLE_FINDINGS) -> Network:
-    """Train on what the patterns find in ``documents`` documents, ``findings`` views of each kind at most."""
+    """Train on the examples of ``documents`` documents, ``findings`` views of each kind at most."""
     drawn = docs.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(documents)
     texts = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id", "left_semi")
 
-    @F.pandas_udf("array<struct<view: string, secret: int>>")
-    def labelled(batch: pd.Series) -> pd.Series:
-        return batch.map(lambda t: [{"view": v, "secret": s} for v, s in labelled_findings(t)])
+    @F.pandas_udf("array<struct<view: string, kind: int>>")
+    def seen(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for batch in batches:
+            yield batch.map(lambda t: [{"view": v, "kind": k} for v, k in examples(t)], na_action=None)
 
-    every = texts.select(F.explode(labelled("text")).alias("f")).select("f.*").distinct()
-    order = F.xxhash64("view")
-    kinds = [every.filter(F.col("secret") == k).orderBy(order, "view").limit(findings) for k in (0, 1)]
-    sample = kinds[0].unionByName(kinds[1]).toPandas()
-    return train(sample["view"].tolist(), sample["secret"].to_numpy())
+    every = texts.select(F.explode(seen("text")).alias("f")).select("f.*").distinct()
+    place = F.row_number().over(Window.partitionBy("kind").orderBy(F.xxhash64("view"), "view"))
+    sample = every.withColumn("place", place).filter(F.col("place") <= findings).toPandas().sort_values(["kind", "place"])
+    return train(sample["view"].tolist(), (sample["kind"] == SECRET).to_numpy())
 
 
 def secret_spans(text: Column | str, net: Network) -> Column:

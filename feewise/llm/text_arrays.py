@@ -15,6 +15,7 @@ import numpy as np
 from pyspark.sql import SparkSession
 
 RUN_CHARS = 1 << 18
+RUN_TEXTS = 1 << 13
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 8 << 20
 
@@ -43,13 +44,13 @@ def bound_batches(spark: SparkSession) -> None:
         spark.conf.set(BATCH_SETTING, str(BATCH_BYTES))
 
 
-def runs(texts: Sequence[str | None], limit: int = RUN_CHARS) -> Iterator[list[str]]:
-    """Cut texts, in order, into lists of at most ``limit`` characters or one text; null counts as empty."""
+def runs(texts: Sequence[str | None], limit: int = RUN_CHARS, most: int = RUN_TEXTS) -> Iterator[list[str]]:
+    """Cut texts, in order, into lists of at most ``limit`` characters and ``most`` texts, or of one text; null counts as empty."""
     run: list[str] = []
     size = 0
     for text in texts:
         text = text or ""
-        if run and size + len(text) > limit:
+        if run and (size + len(text) > limit or len(run) == most):
             yield run
             run, size = [], 0
         run.append(text)
