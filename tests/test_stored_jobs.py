@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from feewise import jobs
 from feewise.functions.codes import year_from_label
 from feewise.plans.merge import merge_receipts
+from feewise.plans.refresh import REFRESH_ORDER
 from feewise.plans.workbook import fill_down
 from feewise.sources.html import parse_page
 from feewise.sources.store import TableStore
@@ -86,3 +87,32 @@ def test_months_add_up_to_the_attendance_fact(spark, folder):
     assert days == jobs.attendance_fact(spark, folder).count()
     trend = jobs.attendance_trend(spark, folder).agg(F.sum("present"), F.sum("absent")).first()
     assert tuple(trend) == tuple(months.filter("classno is not null").agg(F.sum("present"), F.sum("absent")).first())
+
+
+def test_a_reload_keeps_the_version_before(spark, folder):
+    store = TableStore.for_input(spark, folder)
+    first, again = (jobs.ledger_snapshot_reload(spark, folder).first() for _ in range(2))
+    assert again.snapshot_version == first.version != again.version == store.current_version("fee_ledger")
+    kept = spark.read.parquet(f"{store.table_dir('fee_ledger')}/{first.version}")
+    assert kept.count() == first["rows"] == again["rows"] == store.read("fee_ledger").count() > 0
+
+
+def test_audit_copies_hold_every_row(spark, folder):
+    store = TableStore.for_input(spark, folder)
+    written = {(r.table_name, r.file_set): r for r in jobs.audit_csv_export(spark, folder).collect()}
+    assert len(written) == 9
+    for (name, kind), copy in written.items():
+        table = store.read(name)
+        assert copy["rows"] == table.count()
+        if kind == "load_tsv":
+            assert len(spark.read.option("sep", "\t").csv(copy.path).columns) == len(table.columns)
+        else:
+            keys = ["adm_no", F.col("academic_year_id").cast("string")]
+            assert same_rows(spark.read.option("header", True).csv(copy.path).select(keys), table.select(keys))
+
+
+def test_a_refresh_counts_what_it_stored(spark, folder):
+    store = TableStore.for_input(spark, folder)
+    counts = {r.table_name: r["rows"] for r in jobs.nightly_refresh(spark, folder).collect()}
+    assert set(counts) == set(REFRESH_ORDER)
+    assert counts == {name: store.read(name).count() for name in counts}
