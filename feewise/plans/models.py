@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from feewise.functions.parse import parse_int
 from feewise.plans import reports, roster
 from feewise.plans.attendance import ABSENT, PRESENT
+from feewise.session import checkpoint_dir
 
 
 def train_half(adm_no: str = "adm_no"):
@@ -28,7 +29,12 @@ def train_half(adm_no: str = "adm_no"):
 
 
 def _fit_and_score(rows: DataFrame, features: list[str], label: str = "label") -> DataFrame:
-    filled = rows.fillna(0.0, subset=features)
+    """Fit on the training half and score every row.
+
+    Fitting reads the rows many times, so they are stored first, one for each student and year.
+    """
+    checkpoint_dir(rows.sparkSession)
+    filled = rows.fillna(0.0, subset=features).checkpoint()
     assembler = VectorAssembler(inputCols=features, outputCol="raw_features", handleInvalid="keep")
     scaler = StandardScaler(inputCol="raw_features", outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol=label, maxIter=100, regParam=0.01)
@@ -70,7 +76,7 @@ def dropout_risk(roster_rows: DataFrame, tc_list: DataFrame, ledger: DataFrame,
         (F.col("discount_concession") > 0).cast("double").alias("discount_flag"),
         F.when(F.col("staff_name").isNotNull(), 1.0).otherwise(0.0).alias("staff_flag"),
     )
-    a = _attendance_features(att).filter(F.col("academic_year_id") == year).drop("academic_year_id")
+    a = _attendance_features(att.filter(F.col("academic_year_id") == year)).drop("academic_year_id")
     rows = (
         status.select("adm_no", F.when(F.col("status_id") == 1, 0).otherwise(1).alias("label"))
         .join(grades, "adm_no", "left")
