@@ -88,9 +88,11 @@ def dropout_risk(roster_rows: DataFrame, tc_list: DataFrame, ledger: DataFrame,
     return scored.select("adm_no", F.col("label").cast("int"), "risk")
 
 
-def fee_default_risk(ledger: DataFrame, att: DataFrame, first_days: int = 60) -> DataFrame:
+def fee_default_risk(ledger: DataFrame, att: DataFrame, school_days: DataFrame, first_days: int = 60) -> DataFrame:
     """Score every student-year's risk of leaving the year's fees wholly unpaid.
 
+    ``school_days`` has the ``academic_year_id`` and ``date`` of the days in ``att``.
+
     Features avoid the same year's amounts and status: attendance over the
     year's first ``first_days`` school days (rate, absences, days before the
     student joined), the grade, the staff flag and the previous year's due
@@ -111,7 +113,7 @@ def fee_default_risk(ledger: DataFrame, att: DataFrame, first_days: int = 60) ->
         (F.col("payment_status") == "Not Paid").cast("double").alias("prev_not_paid"),
         F.lit(1.0).alias("has_prev"),
     )
-    days = att.select("academic_year_id", "date").distinct()
+    days = school_days.select("academic_year_id", "date").distinct()
     days = days.withColumn("day_no", F.row_number().over(Window.partitionBy("academic_year_id").orderBy("date")))
     early_days = days.filter(F.col("day_no") <= first_days).select("academic_year_id", "date")
     s = F.col("attendancestatusid")
