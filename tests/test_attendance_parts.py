@@ -44,3 +44,16 @@ def test_parts_of_single_files_merge_to_the_parts_of_all(spark):
     one, two = (att.attendance_parts(grid.filter(F.col("doc_id") == d), roster, years) for d in "ab")
     for merged, whole in zip(att.merge_parts(two, one), att.attendance_parts(grid, roster, years)):
         assert sorted(map(str, merged.collect())) == sorted(map(str, whole.collect()))
+
+
+def test_marks_keep_their_number_of_tasks(spark):
+    grid, roster, _, years = tables(spark, FILES)
+    students, _ = att.attendance_parts(grid, roster, years)
+    assert students.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_marks_are_read_with_and_without_padding(spark):
+    cells = ["A", "p", " H\t", "\xa0a", "TC", "A\nB", " x ", "", " \xa0", None]
+    df = spark.createDataFrame([(n, c) for n, c in enumerate(cells)], "n int, c string").orderBy("n")
+    got = [tuple(r) for r in df.select(att._mark(F.col("c")), att._mark_rank(F.col("c"))).collect()]
+    assert got == [("A", 1), ("P", 2), ("H", 3), ("A", 1), ("TC", 4), ("A\nB", 4), ("X", 4), (None, None), (None, None), (None, None)]
