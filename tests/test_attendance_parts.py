@@ -46,6 +46,15 @@ def test_parts_of_single_files_merge_to_the_parts_of_all(spark):
         assert sorted(map(str, merged.collect())) == sorted(map(str, whole.collect()))
 
 
+def test_counts_of_parts_are_those_of_the_fact(spark):
+    grid, roster, classes, years = tables(spark, FILES)
+    parts = att.attendance_parts(grid, roster, years)
+    fact = att.assemble_attendance(*parts, roster, classes)
+    columns = ["date", "present", "absent", "holiday", "not_joined", "other"]
+    got, whole = (sorted(map(tuple, t.select(columns).collect())) for t in (att.status_counts_of_parts(*parts), att.status_counts(fact)))
+    assert got == whole and len(got) == 3 and got[0] == (date(2024, 7, 1), 1, 0, 0, 1, 1)
+
+
 def test_marks_keep_their_number_of_tasks(spark):
     grid, roster, _, years = tables(spark, FILES)
     students, _ = att.attendance_parts(grid, roster, years)
