@@ -40,12 +40,13 @@ def activity_outside_enrolment(spells: DataFrame, receipts: DataFrame, fact: Dat
     present = fact.filter(F.col("attendancestatusid") == PRESENT)
     none = [F.lit(None).cast("string").alias("ref"), F.lit(None).cast("decimal(12,2)").alias("amount")]
     activities = paid.union(present.select(F.lit("attendance").alias("source"), "adm_no", "date", *none))
-    key = ["adm_no", "date"]
-    covered = join_ranges(activities.select(*key).distinct(), spells, ["adm_no"], "date", "start_date", "end_date")
-    outside = activities.join(covered.select(*key), key, "left_anti")
-    before = outside.select(*key).distinct().join(spells, "adm_no").filter(F.col("end_date") < F.col("date"))
-    before = before.groupBy(*key).agg(F.max("end_date").alias("enrolled_until"))
-    return outside.join(before, key, "left").select("source", "adm_no", "date", "ref", "amount", "enrolled_until")
+    # A student has a spell for each year at most, so they fit in one row and every activity meets that row only.
+    own = spells.groupBy("adm_no").agg(F.collect_list(F.struct("start_date", "end_date")).alias("spells"))
+    met = activities.join(own.hint("shuffle_hash"), "adm_no", "left")
+    enrolled = F.exists("spells", lambda s: F.col("date").between(s["start_date"], s["end_date"]))
+    outside = met.filter(~F.coalesce(enrolled, F.lit(False)))
+    before = F.array_max(F.transform(F.filter("spells", lambda s: s["end_date"] < F.col("date")), lambda s: s["end_date"]))
+    return outside.select("source", "adm_no", "date", "ref", "amount", before.alias("enrolled_until"))
 
 
 def yearly_records(roster: DataFrame) -> DataFrame:
