@@ -19,10 +19,10 @@ KINDS = ("present", "absent", "paying")
 
 
 def student_days(fact: DataFrame, receipts: DataFrame) -> DataFrame:
-    """``kind``, ``adm_no`` and ``date`` of every day on which a student was present, was absent or paid."""
+    """``kind``, ``adm_no`` and ``date`` of every day on which a student was present, was absent or paid; days may repeat."""
     status = F.when(F.col("attendancestatusid") == PRESENT, "present").when(F.col("attendancestatusid") == ABSENT, "absent")
     marked = fact.select(status.alias("kind"), "adm_no", "date").filter("kind is not null")
-    return marked.union(receipts.select(F.lit("paying"), "adm_no", "date")).distinct()
+    return marked.union(receipts.select(F.lit("paying"), "adm_no", "date"))
 
 
 def students_in_date_range(fact: DataFrame, receipts: DataFrame) -> DataFrame:
@@ -34,7 +34,8 @@ def students_in_date_range(fact: DataFrame, receipts: DataFrame) -> DataFrame:
 
     own = student_days(fact, receipts).join(F.broadcast(calendar.select("date", "place")), "date")
     previous = F.lag("place", 1, -1).over(Window.partitionBy("kind", "adm_no").orderBy("place"))
-    gaps = own.select("kind", (previous + 1).alias("a"), F.col("place").alias("b"))
+    # A repeated day has itself as its previous one, and so is never the first in a range.
+    gaps = own.select("kind", (previous + 1).alias("a"), F.col("place").alias("b")).filter("a <= b")
     gaps = gaps.groupBy("a", "b").agg(*[F.count_if(F.col("kind") == kind).alias(kind) for kind in KINDS])
 
     last = calendar.agg(F.max("place").alias("last"))
