@@ -66,3 +66,15 @@ def test_marks_are_read_with_and_without_padding(spark):
     df = spark.createDataFrame([(n, c) for n, c in enumerate(cells)], "n int, c string").orderBy("n")
     got = [tuple(r) for r in df.select(att._mark(F.col("c")), att._mark_rank(F.col("c"))).collect()]
     assert got == [("A", 1), ("P", 2), ("H", 3), ("A", 1), ("TC", 4), ("A\nB", 4), ("X", 4), (None, None), (None, None), (None, None)]
+
+
+def test_a_students_cells_stay_in_one_of_many_tasks(spark):
+    grid, *_ = tables(spark, FILES)
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    last = att.last_file_wins(grid)
+    assert last.rdd.getNumPartitions() == att.corrections(grid).rdd.getNumPartitions() == tasks
+    got = {(r["adm_no"], r["date"].day): r["mark"] for r in last.collect()}
+    assert got == {
+        ("1", 1): "P", ("1", 2): "P", ("1", 3): "A,P", ("2", 1): None, ("2", 2): "A", ("2", 3): None,
+        ("3", 2): None, ("3", 3): None, ("9", 1): "A", ("9", 2): "A",
+    }
