@@ -4,6 +4,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from feewise.llm import jobs, language, quality, secrets
+from feewise.llm.samples import held_out
 
 # Made-up credentials.
 KEY, HEX = "AKIA" + "ABCDEFGH12345678", "0123456789abcdef01234567"
@@ -68,6 +69,22 @@ def test_tables_without_rows_or_labels(spark, documents):
     assert docs.select(language.detect_language("text", language.learn(docs))).collect() == []
 
 
+def test_quality_is_learned_from_every_labelled_document(spark, documents):
+    # Made-up texts, many good ones and few bad ones.
+    docs = documents([f"A plain text, number {i}." for i in range(7000)] + [f"BUY {i} NOW !!! $$$" for i in range(500)])
+    labels = docs.select("doc_id", (F.col("doc_id") < 7000).cast("int").alias("quality"))
+    model = quality.learn(docs, labels)
+    known = docs.filter(~held_out("doc_id")).toPandas()
+    assert np.allclose(model.mean, quality.measures(known["text"]).mean(0), atol=1e-6)
+    assert ((model.score(known["text"]) >= quality.ACCEPTED) == (known["doc_id"] < 7000)).all()
+
+
+def test_each_labelled_document_is_in_a_pair(spark):
+    known = spark.range(40).selectExpr("id as doc_id", "int(id < 7) as good")
+    pairs = quality._pairs(known, 33, 7).toPandas()
+    assert len(pairs) == 33 and set(pairs["good_id"]) == set(range(7)) and set(pairs["bad_id"]) == set(range(7, 40))
+
+
 def test_the_network_finds_secrets_of_a_form_it_never_saw(prose):
     texts = [prose(i, 60) for i in range(1500)]
     for left_out in ("service", "dashed", "capitals"):
