@@ -268,9 +268,9 @@ def ledger_vs_portal(ledger: DataFrame, collection: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def collections_by_date(receipts: DataFrame) -> DataFrame:
-    """Amount collected and receipt count per day."""
-    return receipts.groupBy("date").agg(
+def collections_by_date(receipts: DataFrame, *keys: str) -> DataFrame:
+    """Amount collected and receipt count per day, or per day and further ``keys``."""
+    return receipts.groupBy(*keys, "date").agg(
         F.sum("received_amount").cast(BIG).alias("amount"), F.count(F.lit(1)).alias("receipts")
     )
 

@@ -1,9 +1,10 @@
 """Made-up saved report pages: parsing rules of the page extractions."""
 
 from datetime import datetime
+from unittest.mock import patch
 
 from feewise.plans import portal
-from feewise.sources.html import parse_page
+from feewise.sources.html import _PageParser, parse_page
 
 PAGE_SCHEMA = "page_id string, report string, url string, fetched_at timestamp, html string"
 URL = "https://portal.example/reports/receipts?academic_years_id={}&page=1"
@@ -26,6 +27,21 @@ def test_parse_page_decodes_entities_and_closes_open_tags():
     assert rows[0][2] == "x"
 
 
+def test_plain_rows_are_taken_whole_only_where_they_are_rows():
+    plain = "<tr><td> 1 &amp; 2</td><td></td></tr>\n"
+    inner = f"<table>{plain}<tr><td>a<table>{plain}</table></td></tr>{plain}<tr><td>open{plain}</table>"
+    pages = [plain, inner, f"x &am{inner}", f"<table><!-- {plain} --></table>{plain}", f"<script>'{plain}'\n</script>{inner}", f"<p title='{plain}'>{inner}"]
+    for page in pages:
+        whole = _PageParser()
+        whole.feed(page)
+        assert parse_page(page) == whole.finish()
+
+    tags = []
+    with patch.object(_PageParser, "handle_starttag", lambda self, tag, attrs, old=_PageParser.handle_starttag: (tags.append(tag), old(self, tag, attrs))):
+        assert len(parse_page(f"<table>{plain * 100}</table>")) == 100
+    assert tags == ["table"]
+
+
 def test_receipts_sections_cut_minimum_and_wide_rows(spark):
     html = (
         "<div><b>Account Name: SCHOOL FEE ACCOUNT</b></div><div>Payment Mode: CASH</div><table>" + HEADER
