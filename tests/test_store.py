@@ -2,7 +2,7 @@ import tempfile
 
 import pytest
 
-from feewise.operators.quality import ValidationError, assert_unique
+from feewise.operators.quality import ValidationError, assert_unique, assert_unique_days
 from feewise.sources.store import TableStore
 
 
@@ -36,3 +36,16 @@ def test_unfinished_version_is_not_current(spark):
     if os.path.exists(marker):
         os.remove(marker)
     assert store.current_version("t") == v1
+
+
+def test_a_repeated_day_is_found_without_shuffling_every_day(spark):
+    days = "select id, date_add(date'1969-06-01', d) day from (select explode(sequence(0, 400)) d), values ('1'), ('2'), (null) t(id)"
+    table = spark.sql(days)
+    assert_unique_days(table, "id", "day")
+    for extra in ("'2', date'1969-06-01'", "'1', date'1970-01-01'", "null, date'1970-02-03'"):
+        with pytest.raises(ValidationError, match="not unique"):
+            assert_unique_days(table.union(spark.sql(f"select {extra}")), "id", "day")
+    nulls = spark.sql("select '1' id, cast(null as date) day")
+    assert_unique_days(table.union(nulls), "id", "day")
+    with pytest.raises(ValidationError, match="not unique"):
+        assert_unique_days(table.union(nulls).union(nulls), "id", "day")
