@@ -61,6 +61,14 @@ def test_marks_keep_their_number_of_tasks(spark):
     assert students.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def test_a_larger_grid_gets_more_tasks(spark, monkeypatch):
+    grid, roster, _, years = tables(spark, FILES)
+    monkeypatch.setattr(att, "TASK_ROWS", 0.5)
+    students, _ = att.attendance_parts(grid, roster, years)
+    assert students.rdd.getNumPartitions() == 2 * grid.count() > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert students.count() == 3
+
+
 def test_marks_are_read_with_and_without_padding(spark):
     cells = ["A", "p", " H\t", "\xa0a", "TC", "A\nB", " x ", "", " \xa0", None]
     df = spark.createDataFrame([(n, c) for n, c in enumerate(cells)], "n int, c string").orderBy("n")
